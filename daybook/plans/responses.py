@@ -85,30 +85,29 @@ def unpack_daily(responses: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame
     request did not name is NULL, NaN becomes NULL, wind asked in km/h is divided by 3.6.
     ``carry`` names extra answer columns to keep (e.g. ``fetched_at``).
 
-    Each answer's arrays are first zipped into one array of per-day structs and then exploded,
-    so the work is linear in the axis length.
+    Each usable answer picks its six arrays by name once, then ``posexplode`` walks the axis
+    positions and every output row reads its values by position. The generator stays inside
+    whole-stage code generation and the arrays are referenced, not copied, per output row.
     """
     axis = _axis(responses)
-    arrays = {m: _measure_array(m) for m in MEASURES}
-    step = F.col("interval_seconds")
-
-    def day(i: Column) -> Column:
-        instant = F.col("time_start") + i * step
-        return F.struct(
-            local_day(instant, F.col("utc_offset_seconds")).alias("date"),
-            *[F.get(arrays[m], i.cast("int")).alias(m) for m in MEASURES],
-        )
-
-    days = F.transform(F.sequence(F.lit(0).cast("long"), axis - 1), day)
-    exploded = responses.where(usable(axis) & (axis > 0)).select(
-        "response_id", "location_id", "wind_speed_unit", *carry, F.inline(days)
+    picked = responses.where(usable(axis) & (axis > 0)).select(
+        "response_id",
+        "location_id",
+        "wind_speed_unit",
+        "time_start",
+        "interval_seconds",
+        "utc_offset_seconds",
+        *carry,
+        *[_measure_array(m).alias(f"_values_{m}") for m in MEASURES],
+        F.posexplode(F.sequence(F.lit(0).cast("long"), axis - 1)).alias("_pos", "_step"),
     )
+    instant = F.col("time_start") + F.col("_step") * F.col("interval_seconds")
     unit = F.col("wind_speed_unit")
-    return exploded.select(
+    return picked.select(
         "response_id",
         "location_id",
-        "date",
-        *[_typed(m, F.col(m), unit) for m in MEASURES],
+        local_day(instant, F.col("utc_offset_seconds")).alias("date"),
+        *[_typed(m, F.get(F.col(f"_values_{m}"), F.col("_pos")), unit) for m in MEASURES],
         *carry,
     )
 
@@ -118,16 +117,20 @@ def unpack_daily_series(responses: DataFrame) -> DataFrame:
     return unpack_daily(responses)
 
 
-def newest_daily_rows(responses: DataFrame) -> DataFrame:
+PROVENANCE = ["fetched_at", "response_id"]
+
+
+def newest_daily_rows(responses: DataFrame, keep_provenance: bool = False) -> DataFrame:
     """One row per (location_id, date) covered by a usable answer.
 
     The row comes from the covering answer with the greatest ``fetched_at``, then the greatest
     ``response_id``. The choice is one aggregate that keeps, per key, the max of
     (fetched_at, response_id, measures...), so it combines map-side before the shuffle.
+    ``keep_provenance`` keeps ``fetched_at`` and ``response_id`` of the chosen answer.
     """
     rows = unpack_daily(responses, carry=("fetched_at",))
-    latest = latest_per_key(rows, DAILY_WEATHER_KEY, ["fetched_at", "response_id"], MEASURES)
-    return latest.select(*DAILY_WEATHER_KEY, *MEASURES)
+    latest = latest_per_key(rows, DAILY_WEATHER_KEY, PROVENANCE, MEASURES)
+    return latest.select(*DAILY_WEATHER_KEY, *MEASURES, *(PROVENANCE if keep_provenance else []))
 
 
 def latest_response_per_request(responses: DataFrame) -> DataFrame:
