@@ -83,12 +83,17 @@ def start_report(
     max_files_per_trigger: int = 1,
     available_now: bool = True,
     processing_time: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Starts the stream of ``report`` ('daily_totals', 'device_clicks' or 'monthly_totals').
 
     State and source offsets live in ``<root>/checkpoint``, emitted totals in
     ``<root>/changes``. With ``available_now`` the query processes what has landed and stops;
     otherwise it triggers every ``processing_time``.
+
+    ``state_partitions`` fixes how many partitions the aggregation state is split into when
+    the checkpoint is created (a restart keeps the checkpoint's count). Every partition is a
+    state store committed per micro-batch, so size it to the state, not to a shuffle default.
     """
     build, _, _ = REPORTS[report]
     updates = build(read_ad_stream(spark, landing, max_files_per_trigger))
@@ -102,7 +107,15 @@ def start_report(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 def current_report(spark: SparkSession, report: str, root: str) -> DataFrame:
@@ -126,9 +139,22 @@ def current_top_by_cost(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_until_caught_up(
-    spark: SparkSession, report: str, landing: str, root: str, max_files_per_trigger: int = 1
+    spark: SparkSession,
+    report: str,
+    landing: str,
+    root: str,
+    max_files_per_trigger: int = 1,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Processes every file in ``landing`` not yet processed, then returns the current report."""
-    query = start_report(spark, report, landing, root, max_files_per_trigger, available_now=True)
+    query = start_report(
+        spark,
+        report,
+        landing,
+        root,
+        max_files_per_trigger,
+        available_now=True,
+        state_partitions=state_partitions,
+    )
     query.awaitTermination()
     return current_report(spark, report, root)

@@ -1,11 +1,12 @@
 """Merging weather answers into stored daily weather continuously as they arrive.
 
 Every micro-batch of new answers is split in two: ragged answers go to a quarantine changelog,
-and the usable ones are unpacked and reduced to the newest row per (location_id, date), kept
-with the ``fetched_at`` and ``response_id`` it came from. The current table is the stored one
-with every key that has a new row replaced by the newest of them, chosen again by
-(fetched_at, response_id) across all batches. So a late-arriving older answer never overrides
-a newer one, and the result does not depend on arrival order or on how answers were batched.
+and the usable ones are unpacked into daily rows, kept with the ``fetched_at`` and
+``response_id`` they came from. Neither step shuffles, so a micro-batch costs one pass over
+its own answers. The current table is the stored one with every key that has a new row
+replaced by the newest of them, chosen by (fetched_at, response_id) across all batches in one
+aggregate that combines map-side. So a late-arriving older answer never overrides a newer
+one, and the result does not depend on arrival order or on how answers were batched.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from daybook.operators.relational import latest_per_key
 from daybook.plans.loads import typed
-from daybook.plans.responses import PROVENANCE, newest_daily_rows, ragged_responses
+from daybook.plans.responses import PROVENANCE, ragged_responses, unpack_daily
 from daybook.schemas import DAILY_WEATHER, DAILY_WEATHER_KEY, MEASURES, WEATHER_RESPONSES
 from daybook.streaming import changelog
 
@@ -42,12 +43,12 @@ def read_response_stream(
 
 
 def apply_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Quarantines the ragged answers of one micro-batch and records its newest daily rows."""
+    """Quarantines the ragged answers of one micro-batch and records its daily rows."""
     batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         changelog.write_batch(ragged_responses(batch), batch_id, f"{root}/quarantine")
-        newest = newest_daily_rows(batch, keep_provenance=True)
-        changelog.write_batch(newest, batch_id, f"{root}/changes")
+        rows = unpack_daily(batch, carry=("fetched_at",)).select(*CHANGES.fieldNames())
+        changelog.write_batch(rows, batch_id, f"{root}/changes")
     finally:
         batch.unpersist()
 
