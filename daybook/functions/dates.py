@@ -46,6 +46,11 @@ def months_before(as_of: dt.date, months: int) -> Column:
     return F.add_months(F.lit(as_of), -months)
 
 
+def iso_date(date: Column) -> Column:
+    """The date as ``yyyy-MM-dd`` text, the form a weather request carries its range in."""
+    return F.date_format(date, "yyyy-MM-dd")
+
+
 def within_trailing_months(date: Column, as_of: dt.date, months: int) -> Column:
     """True for dates from ``as_of`` minus ``months`` calendar months to ``as_of``, both included."""
     return date.between(months_before(as_of, months), F.lit(as_of))

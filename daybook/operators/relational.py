@@ -14,6 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _unique(names: Sequence[str]) -> list[str]:
+    return list(dict.fromkeys(names))
+
+
 def top_k_per_group(
     df: DataFrame,
     by: Sequence[str],
@@ -79,9 +83,45 @@ def latest_per_key(
     Done as one aggregate of ``max(struct(order..., values...))``, which reduces each input
     partition to one row per key before the shuffle. ``order`` must be unique within a key.
     """
-    packed = F.max(F.struct(*[F.col(c) for c in [*order, *values]])).alias("_latest")
+    fields = _unique([*order, *values])
+    packed = F.max(F.struct(*[F.col(c) for c in fields])).alias("_latest")
+    return df.groupBy(*keys).agg(packed).select(
+        *keys, *[F.col(f"_latest.{c}").alias(c) for c in fields if c not in keys]
+    )
+
+
+def first_per_key(
+    df: DataFrame,
+    keys: Sequence[str],
+    priority: Sequence[str],
+    values: Sequence[str],
+) -> DataFrame:
+    """One row per ``keys``: the ``values`` of the row with the smallest ``priority`` tuple.
+
+    The deterministic form of "drop duplicates, keeping the first": the caller names what
+    "first" means. One ``min(struct(...))`` aggregate that combines map-side.
+    """
+    packed = F.min(F.struct(*[F.col(c) for c in _unique([*priority, *values])])).alias("_first")
     return df.groupBy(*keys).agg(packed).select(
-        *keys, *[F.col(f"_latest.{c}").alias(c) for c in [*order, *values] if c not in keys]
+        *keys, *[F.col(f"_first.{c}").alias(c) for c in values if c not in keys]
+    )
+
+
+def ordered_string_agg(
+    df: DataFrame,
+    by: Sequence[str],
+    order: str,
+    label: str,
+    separator: str = ", ",
+    name: str = "labels",
+) -> DataFrame:
+    """Per ``by`` group, the ``label`` values joined by ``separator`` in ascending ``order``.
+
+    Collects whole groups, so use it on groups with a known small bound (e.g. after a top-k).
+    """
+    collected = F.array_sort(F.collect_list(F.struct(F.col(order), F.col(label))))
+    return df.groupBy(*by).agg(
+        F.array_join(F.transform(collected, lambda x: x[label]), separator).alias(name)
     )
 
 

@@ -78,10 +78,13 @@ def _typed(name: str, value: Column, unit: Column) -> Column:
     return widened.alias(name)
 
 
-def unpack_daily(responses: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def unpack_daily(
+    responses: DataFrame, carry: tuple[str, ...] = (), day: str = "local"
+) -> DataFrame:
     """One row per usable answer and axis instant, with the measures typed and in m/s.
 
-    ``date`` is the local day of the instant under the answer's UTC offset. A measure the
+    ``date`` is the local day of the instant under the answer's UTC offset (``day='local'``),
+    or its UTC day (``day='utc'``), which for zones east of UTC is the day before. A measure the
     request did not name is NULL, NaN becomes NULL, wind asked in km/h is divided by 3.6.
     ``carry`` names extra answer columns to keep (e.g. ``fetched_at``).
 
@@ -103,18 +106,21 @@ def unpack_daily(responses: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame
     )
     instant = F.col("time_start") + F.col("_step") * F.col("interval_seconds")
     unit = F.col("wind_speed_unit")
+    if day not in ("local", "utc"):
+        raise ValueError(f"day must be 'local' or 'utc', not {day!r}")
+    offset = F.col("utc_offset_seconds") if day == "local" else F.lit(0)
     return picked.select(
         "response_id",
         "location_id",
-        local_day(instant, F.col("utc_offset_seconds")).alias("date"),
+        local_day(instant, offset).alias("date"),
         *[_typed(m, F.get(F.col(f"_values_{m}"), F.col("_pos")), unit) for m in MEASURES],
         *carry,
     )
 
 
-def unpack_daily_series(responses: DataFrame) -> DataFrame:
+def unpack_daily_series(responses: DataFrame, day: str = "local") -> DataFrame:
     """The typed daily rows of every usable answer, keyed by (response_id, date)."""
-    return unpack_daily(responses)
+    return unpack_daily(responses, day=day)
 
 
 PROVENANCE = ["fetched_at", "response_id"]

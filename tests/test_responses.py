@@ -33,9 +33,11 @@ def test_local_days_and_values(spark):
     assert rows[0].wind_speed_10m_max == 5.0
 
 
-def test_utc_days_need_zero_offset(spark):
-    rows = responses.unpack_daily_series(frame(spark, [answer(offset=0)])).orderBy("date").collect()
+def test_utc_day_mode_gives_the_day_before_east_of_utc(spark):
+    rows = responses.unpack_daily_series(frame(spark, [answer()]), day="utc").orderBy("date").collect()
     assert [r.date for r in rows] == [D(2024, 9, 2), D(2024, 9, 3), D(2024, 9, 4)]
+    same = responses.unpack_daily_series(frame(spark, [answer(offset=0)])).orderBy("date").collect()
+    assert [r.date for r in same] == [D(2024, 9, 2), D(2024, 9, 3), D(2024, 9, 4)]
 
 
 def test_nan_becomes_null_and_float_widens(spark):
