@@ -174,13 +174,17 @@ def daily_weather_jdbc_export(spark: SparkSession, tables_dir: str) -> DataFrame
 def weather_daily_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Builds and loads the daily table from the stored answers to known requests.
 
-    The stored answers stand for the service's; fetching what still needs a refresh is the
-    job of ``daybook.sources.weather_service.fetch_daily_responses``.
+    The stored answers stand for the service's. Requests that no answer younger than an hour
+    serves are listed next to the load for fetching; pass a transport to
+    ``loads.ingest_daily_weather`` to fetch them in the same run.
     """
     root = run_dir(spark, "weather_daily_ingest")
-    answers = loads.ingest_answers(_requests(spark, tables_dir), _responses(spark, tables_dir))
-    return loads.load_daily_weather(
-        spark, answers, "daily_weather_ingested", f"{root}/table", quarantine=f"{root}/quarantine"
+    return loads.ingest_daily_weather(
+        spark,
+        _requests(spark, tables_dir),
+        _responses(spark, tables_dir),
+        "daily_weather_ingested",
+        root,
     )
 
 

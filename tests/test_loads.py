@@ -95,3 +95,26 @@ def test_ingest_quarantines_ragged_and_loads_newest(spark, scratch):
     assert [r.response_id for r in spark.read.parquet(f"{scratch}/q").collect()] == [3]
     report = weather.weather_period_report(loaded, D(2024, 9, 30), 2).collect()
     assert report[0].sunny_days == 0 and report[0].extreme_days.startswith("3 сентября 2024")
+
+
+def test_ingest_fetches_only_stale_requests(spark, scratch):
+    import sys
+
+    from pyspark import cloudpickle
+
+    from tests.test_fetch import FlakyService
+
+    cloudpickle.register_pickle_by_value(sys.modules["tests.test_fetch"])
+    now = dt.datetime(2024, 9, 6, 12, 0, 0)
+    fetched_at = int(now.replace(tzinfo=dt.timezone.utc).timestamp()) - 60
+    reqs = spark.createDataFrame([request(10, now), request(11, now, lat=61.0)], WEATHER_REQUESTS)
+    answers = spark.createDataFrame(
+        [answer(response_id=1, request_id=10, fetched_at=fetched_at, variables=[[1.0, 1.0, 1.0]] * 6)],
+        WEATHER_RESPONSES,
+    )
+    name = f"w_{uuid.uuid4().hex[:8]}"
+    loaded = loads.ingest_daily_weather(spark, reqs, answers, name, scratch, transport=FlakyService(failures=1))
+    assert [r.request_id for r in spark.read.parquet(f"{scratch}/needing_refresh").collect()] == [11]
+    assert [r.request_id for r in spark.read.parquet(f"{scratch}/fetched").collect()] == [11]
+    assert loaded.count() == 3
+    assert {r.weather_code for r in loaded.collect()} <= {0, 1, 2}
