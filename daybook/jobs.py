@@ -68,6 +68,14 @@ def monthly_top_campaign_by_cost(spark: SparkSession, tables_dir: str) -> DataFr
     return campaigns.monthly_top_campaign_by_cost(_ads(spark, tables_dir))
 
 
+def ad_report_lines_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return campaigns.ad_report_lines_latest(_ads(spark, tables_dir))
+
+
+def ad_arrival_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return campaigns.ad_arrival_lateness(_ads(spark, tables_dir))
+
+
 # Weather answers and requests.
 
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.dates import local_day
 from daybook.operators.relational import leaders, rank_within, sort_nulls_last
 
 MONTH_KEYS = ["year", "month"]
@@ -96,6 +97,44 @@ def monthly_top_campaign_by_cost(
     return sort_nulls_last(out, [*MONTH_KEYS, "campaign_id"]) if ordered else out
 
 
+REPORT_LINE = ["date", "campaign_id", "device"]
+
+
+def ad_report_lines_latest(ads: DataFrame) -> DataFrame:
+    """One row per report line (date, campaign_id, device): its latest delivered figures.
+
+    Report lines are delivered again when figures are restated; this keeps the delivery with
+    the greatest ``ingested_at`` (ties, such as exact repeats, go to the greater clicks, then
+    cost) and counts how many deliveries the line had. It lets a reader see restatements,
+    while the other reports count every delivered row. One aggregate per line, combining
+    map-side, so a hot campaign is spread over its dates and devices.
+    """
+    return ads.groupBy(*REPORT_LINE).agg(
+        F.max(F.struct("ingested_at", "clicks", "cost")).alias("_latest"),
+        F.count(F.lit(1)).alias("deliveries"),
+    ).select(
+        *REPORT_LINE,
+        F.col("_latest.clicks").alias("clicks"),
+        F.col("_latest.cost").alias("cost"),
+        F.col("_latest.ingested_at").alias("ingested_at"),
+        "deliveries",
+    )
+
+
+def ad_arrival_lateness(ads: DataFrame, late_after_days: int = 1) -> DataFrame:
+    """Per UTC day of arrival: rows that arrived, how many came more than ``late_after_days``
+    after their date, and the largest delay in days. Rows without a date count as arrived but
+    not as late. Shows how far back streamed reports still get revised.
+    """
+    arrival = local_day(F.unix_seconds("ingested_at"), F.lit(0))
+    delay = F.datediff(arrival, F.col("date"))
+    return ads.groupBy(arrival.alias("arrival_date")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(delay > F.lit(late_after_days)).alias("late_rows"),
+        F.max(delay).alias("max_delay_days"),
+    )
+
+
 # Reference SQL (DuckDB dialect, table ad_stats) stating what each report returns.
 
 CAMPAIGN_DAILY_TOTALS_SQL = """
@@ -151,3 +190,23 @@ FROM ({MONTHLY_CAMPAIGN_COST_DENSE_RANK_SQL}) AS r
 WHERE cost_rank = 1
 ORDER BY year NULLS LAST, month NULLS LAST, campaign_id NULLS LAST
 """
+
+AD_REPORT_LINES_LATEST_SQL = """
+SELECT date, campaign_id, device, clicks, cost, ingested_at, deliveries FROM (
+  SELECT *, row_number() OVER (PARTITION BY date, campaign_id, device
+                               ORDER BY ingested_at DESC, clicks DESC NULLS LAST,
+                                        cost DESC NULLS LAST) AS rn,
+         CAST(count(*) OVER (PARTITION BY date, campaign_id, device) AS BIGINT) AS deliveries
+  FROM ad_stats) AS r
+WHERE rn = 1
+"""
+
+AD_ARRIVAL_LATENESS_SQL = """
+SELECT arrival_date,
+       CAST(count(*) AS BIGINT) AS rows,
+       CAST(count_if(arrival_date - date > 1) AS BIGINT) AS late_rows,
+       CAST(max(arrival_date - date) AS INTEGER) AS max_delay_days
+FROM (SELECT *, DATE '1970-01-01' + CAST(floor(epoch(ingested_at) / 86400) AS INTEGER) AS arrival_date
+      FROM ad_stats) AS a
+GROUP BY arrival_date
+"""

@@ -122,3 +122,20 @@ def test_totals_ignore_partitioning_and_keep_sums(spark, rows, parts):
     by_clicks = {(r.year, r.month) for r in campaigns.monthly_top_campaign_by_clicks(df).collect()}
     months = {(None, None) if r[0] is None else (r[0].year, r[0].month) for r in rows}
     assert by_clicks == months
+
+
+def test_latest_report_line_and_lateness(spark):
+    t = dt.datetime(2024, 3, 1, 8, 0)
+    rows = [
+        (D(2024, 2, 20), 1, "MOBILE", 5, Decimal("1.00"), t),
+        (D(2024, 2, 20), 1, "MOBILE", 5, Decimal("1.00"), t),
+        (D(2024, 2, 20), 1, "MOBILE", 7, Decimal("2.00"), t + dt.timedelta(days=2)),
+        (D(2024, 2, 29), 2, None, None, None, t),
+        (None, 3, "TABLET", 1, Decimal("1.00"), t),
+    ]
+    df = spark.createDataFrame(rows, AD_STATS)
+    latest = {(r.date, r.campaign_id, r.device): (r.clicks, r.cost, r.deliveries) for r in campaigns.ad_report_lines_latest(df).collect()}
+    assert latest[(D(2024, 2, 20), 1, "MOBILE")] == (7, Decimal("2.00"), 3)
+    assert latest[(D(2024, 2, 29), 2, None)] == (None, None, 1)
+    late = {r.arrival_date: (r.rows, r.late_rows, r.max_delay_days) for r in campaigns.ad_arrival_lateness(df).collect()}
+    assert late == {D(2024, 3, 1): (4, 2, 10), D(2024, 3, 3): (1, 1, 12)}
