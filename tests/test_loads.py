@@ -6,9 +6,9 @@ import uuid
 
 import pytest
 
-from daybook.plans import loads, responses, weather
-from daybook.schemas import DAILY_WEATHER, MEASURES, WEATHER_REQUESTS, WEATHER_RESPONSES
-from tests.test_responses import START, answer, request
+from daybook.plans import loads, weather
+from daybook.schemas import DAILY_WEATHER, WEATHER_REQUESTS, WEATHER_RESPONSES
+from tests.test_responses import answer, request
 
 D = dt.date
 NAN = math.nan
