@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import local_day, months_before
@@ -174,43 +174,48 @@ def requests_needing_refresh(
     An answer serves a request when every content column (point, range, names in order, unit,
     zone) is equal, whatever the request id, and ``0 <= requested_at - fetched_at < lifetime``.
 
-    This is an as-of lookup, not a pairwise join: requests and answers become one event stream
-    partitioned by content and by ``lifetime``-long time bucket, each answer copied into its own
-    bucket and the next (the only buckets it can serve). Within a partition, sorted by time with
-    answers before requests at equal times, the latest answer time seen so far decides. Work is
-    a single shuffle plus a sort, whatever the number of answers per content.
+    Time is cut into ``lifetime``-long buckets. For a request in bucket b, an answer of bucket
+    b serves it if fetched no later than the request, so the earliest such answer decides; an
+    answer of bucket b-1 serves it if fetched less than ``lifetime`` before, so the latest one
+    decides; older buckets never serve. The answers are therefore reduced to
+    (earliest, latest) per content and bucket by an aggregate that combines map-side, and each
+    request looks up its one summary row with an equi-join. Work is linear in requests plus
+    answers, with no pairwise comparison however many answers share a content.
     """
+    life = F.lit(lifetime_seconds)
+    content_known = F.lit(True)
+    for c in REQUEST_CONTENT:
+        content_known = content_known & F.col(c).isNotNull()
+    per_bucket = (
+        responses.where(F.col("fetched_at").isNotNull() & content_known)
+        .groupBy(*REQUEST_CONTENT, F.floor(F.col("fetched_at") / life).alias("_bucket"))
+        .agg(F.min("fetched_at").alias("_first"), F.max("fetched_at").alias("_last"))
+    )
+    none = F.lit(None).cast("long")
+    summary = (
+        per_bucket.select(*REQUEST_CONTENT, "_bucket", "_first", none.alias("_previous_last"))
+        .unionByName(
+            per_bucket.select(
+                *REQUEST_CONTENT,
+                (F.col("_bucket") + 1).alias("_bucket"),
+                none.alias("_first"),
+                F.col("_last").alias("_previous_last"),
+            )
+        )
+        .groupBy(*REQUEST_CONTENT, "_bucket")
+        .agg(F.min("_first").alias("_first"), F.max("_previous_last").alias("_previous_last"))
+    )
     t = F.unix_seconds("requested_at")
-    req = requests.select(
-        *REQUEST_CONTENT,
+    asked = requests.select(
         "request_id",
         "requested_at",
-        t.alias("_t"),
-        F.floor(t / F.lit(lifetime_seconds)).alias("_bucket"),
-        F.lit(1).alias("_kind"),
-        F.lit(None).cast("long").alias("_fetched"),
-    )
-    has_content = F.lit(True)
-    for c in REQUEST_CONTENT:
-        has_content = has_content & F.col(c).isNotNull()
-    own_bucket = F.floor(F.col("fetched_at") / F.lit(lifetime_seconds))
-    resp = responses.where(has_content & F.col("fetched_at").isNotNull()).select(
         *REQUEST_CONTENT,
-        F.lit(None).cast("long").alias("request_id"),
-        F.lit(None).cast("timestamp").alias("requested_at"),
-        F.col("fetched_at").alias("_t"),
-        F.explode(F.array(own_bucket, own_bucket + 1)).alias("_bucket"),
-        F.lit(0).alias("_kind"),
-        F.col("fetched_at").alias("_fetched"),
-    )
-    w = (
-        Window.partitionBy(*REQUEST_CONTENT, "_bucket")
-        .orderBy("_t", "_kind")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        t.alias("_t"),
+        F.floor(t / life).alias("_bucket"),
     )
-    events = req.unionByName(resp).withColumn("_last", F.max("_fetched").over(w))
-    served = F.coalesce(F.col("_last") > F.col("_t") - F.lit(lifetime_seconds), F.lit(False))
-    return events.where((F.col("_kind") == 1) & ~served).select("request_id", "requested_at")
+    joined = asked.join(summary, [*REQUEST_CONTENT, "_bucket"], "left")
+    served = (F.col("_first") <= F.col("_t")) | (F.col("_previous_last") > F.col("_t") - life)
+    return joined.where(~F.coalesce(served, F.lit(False))).select("request_id", "requested_at")
 
 
 TRAILING_MONTHS = 2

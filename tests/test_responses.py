@@ -3,6 +3,9 @@
 import datetime as dt
 import math
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from daybook.plans import responses
 from daybook.schemas import MEASURES, WEATHER_REQUESTS, WEATHER_RESPONSES
 
@@ -142,3 +145,29 @@ def test_unpack_stays_in_the_jvm(spark):
     plan = responses.unpack_daily_series(frame(spark, [answer()]))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "WholeStageCodegen" in plan or "*(" in plan
+
+
+
+@settings(max_examples=12, deadline=None)
+@given(
+    st.lists(st.tuples(st.integers(0, 1), st.integers(-9000, 9000)), min_size=1, max_size=12),
+    st.lists(st.tuples(st.integers(0, 1), st.integers(-9000, 9000)), max_size=12),
+    st.sampled_from([1, 600, 3600]),
+)
+def test_refresh_matches_brute_force(spark, reqs, answers, lifetime):
+    base = dt.datetime(2024, 9, 6, 12, 0, 0)
+    epoch = int(base.replace(tzinfo=dt.timezone.utc).timestamp())
+    lats = [59.9, 61.0]
+    req_df = spark.createDataFrame(
+        [request(i, base + dt.timedelta(seconds=s), lat=lats[c]) for i, (c, s) in enumerate(reqs)], WEATHER_REQUESTS
+    )
+    rows = [list(answer(response_id=j, fetched_at=epoch + s)) for j, (c, s) in enumerate(answers)]
+    for (c, _), row in zip(answers, rows):
+        row[3] = lats[c]
+    ans_df = frame(spark, [tuple(r) for r in rows]) if rows else spark.createDataFrame([], WEATHER_RESPONSES)
+    got = {r.request_id for r in responses.requests_needing_refresh(req_df, ans_df, lifetime).collect()}
+    want = {
+        i for i, (c, s) in enumerate(reqs)
+        if not any(c == ac and 0 <= s - a_s < lifetime for ac, a_s in answers)
+    }
+    assert got == want
