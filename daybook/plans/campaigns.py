@@ -17,7 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import local_day
-from daybook.operators.relational import leaders, rank_within, sort_nulls_last
+from daybook.operators.relational import (
+    leaders,
+    rank_within,
+    rank_within_buckets,
+    sort_nulls_last,
+)
 
 MONTH_KEYS = ["year", "month"]
 
@@ -50,17 +55,25 @@ def monthly_campaign_totals(ads: DataFrame) -> DataFrame:
 
 
 def monthly_campaign_click_rank(ads: DataFrame, nulls_first: bool = True) -> DataFrame:
-    """Every campaign's rank within its month by clicks; ties share a rank and the next skips."""
+    """Every campaign's rank within its month by clicks; ties share a rank and the next skips.
+
+    Ranked in value buckets (``rank_within_buckets``) so that a month with very many campaigns
+    is spread over many tasks. ``nulls_first=False`` ranks NULL totals last with a window.
+    """
     totals = monthly_campaign_totals(ads).drop("total_cost")
-    return rank_within(totals, MONTH_KEYS, "total_clicks", "click_rank", nulls_first=nulls_first)
+    if not nulls_first:
+        return rank_within(totals, MONTH_KEYS, "total_clicks", "click_rank", nulls_first=False)
+    return rank_within_buckets(totals, MONTH_KEYS, "total_clicks", "click_rank")
 
 
 def monthly_campaign_cost_dense_rank(ads: DataFrame, nulls_first: bool = True) -> DataFrame:
-    """Every campaign's dense rank within its month by exact total cost."""
+    """Every campaign's dense rank within its month by exact total cost, in value buckets."""
     totals = monthly_campaign_totals(ads).drop("total_clicks")
-    return rank_within(
-        totals, MONTH_KEYS, "total_cost", "cost_rank", dense=True, nulls_first=nulls_first
-    )
+    if not nulls_first:
+        return rank_within(
+            totals, MONTH_KEYS, "total_cost", "cost_rank", dense=True, nulls_first=False
+        )
+    return rank_within_buckets(totals, MONTH_KEYS, "total_cost", "cost_rank", dense=True)
 
 
 def top_by_clicks(totals: DataFrame, nulls_first: bool = True) -> DataFrame:

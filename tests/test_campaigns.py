@@ -139,3 +139,21 @@ def test_latest_report_line_and_lateness(spark):
     assert latest[(D(2024, 2, 29), 2, None)] == (None, None, 1)
     late = {r.arrival_date: (r.rows, r.late_rows, r.max_delay_days) for r in campaigns.ad_arrival_lateness(df).collect()}
     assert late == {D(2024, 3, 1): (4, 2, 10), D(2024, 3, 3): (1, 1, 12)}
+
+
+group_row = st.tuples(
+    st.sampled_from([2023, 2024, None]),
+    st.sampled_from([1, 2]),
+    st.one_of(st.none(), st.integers(0, 6), st.integers(0, 10**6)),
+)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(group_row, min_size=1, max_size=60), st.sampled_from([1, 2, 4, 16]), st.booleans())
+def test_bucketed_rank_equals_window_rank(spark, rows, buckets, dense):
+    from daybook.operators.relational import rank_within, rank_within_buckets
+
+    df = spark.createDataFrame([(y, m, i, v) for i, (y, m, v) in enumerate(rows)], "year int, month int, campaign_id long, total long")
+    plain = sorted(map(tuple, rank_within(df, ["year", "month"], "total", "r", dense=dense).collect()), key=repr)
+    split = sorted(map(tuple, rank_within_buckets(df, ["year", "month"], "total", "r", dense=dense, buckets=buckets).collect()), key=repr)
+    assert plain == split
