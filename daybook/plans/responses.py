@@ -38,11 +38,16 @@ def _axis(df: DataFrame) -> Column:
     return axis_length(F.col("time_start"), F.col("time_end"), F.col("interval_seconds"))
 
 
+def length(array: Column) -> Column:
+    """Number of elements, NULL for a NULL array whatever the session's ANSI setting."""
+    return F.when(array.isNotNull(), F.size(array))
+
+
 def usable(axis: Column) -> Column:
     """An answer is usable when it has one array per name and each array spans the axis."""
     return F.coalesce(
-        (F.size("variables") == F.size("daily"))
-        & F.forall("variables", lambda a: F.size(a) == axis),
+        (length(F.col("variables")) == length(F.col("daily")))
+        & F.forall("variables", lambda a: length(a) == axis),
         F.lit(False),
     )
 
@@ -50,13 +55,13 @@ def usable(axis: Column) -> Column:
 def ragged_responses(responses: DataFrame) -> DataFrame:
     """Answers whose arrays disagree with their names or their time axis (empty ones agree)."""
     axis = _axis(responses)
-    lengths = F.transform("variables", lambda a: F.size(a))
+    lengths = F.transform("variables", length)
     return responses.where(~usable(axis)).select(
         "response_id",
         "request_id",
         axis.alias("axis_length"),
-        F.size("daily").alias("names"),
-        F.size("variables").alias("arrays"),
+        length(F.col("daily")).alias("names"),
+        length(F.col("variables")).alias("arrays"),
         F.array_min(lengths).alias("min_length"),
         F.array_max(lengths).alias("max_length"),
     )

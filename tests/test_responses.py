@@ -171,3 +171,14 @@ def test_refresh_matches_brute_force(spark, reqs, answers, lifetime):
         if not any(c == ac and 0 <= s - a_s < lifetime for ac, a_s in answers)
     }
     assert got == want
+
+
+def test_lengths_do_not_depend_on_ansi_mode(spark):
+    df = spark.createDataFrame([([1.0, 2.0],), (None,)], "a array<double>")
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for mode in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", mode)
+            assert [r[0] for r in df.select(responses.length(df.a)).collect()] == [2, None]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
