@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook.operators.relational import latest_per_key
-from daybook.plans.loads import typed
+from daybook.plans.loads import replace_table, typed
 from daybook.plans.responses import PROVENANCE, ragged_responses, unpack_daily
 from daybook.schemas import DAILY_WEATHER, DAILY_WEATHER_KEY, MEASURES, WEATHER_RESPONSES
 from daybook.streaming import changelog
@@ -87,6 +87,17 @@ def current_table(spark: SparkSession, stored: DataFrame, root: str) -> DataFram
     return kept.unionByName(newest)
 
 
+def save_current(
+    spark: SparkSession, stored: DataFrame, root: str, table: str, table_root: str
+) -> DataFrame:
+    """Writes the current merged table as the new content of ``table`` and returns it.
+
+    Uses ``replace_table``: the content is staged, its row count checked, and only then is the
+    table pointed at it. The changelog can then start again from the saved table.
+    """
+    return replace_table(spark, current_table(spark, stored, root), table, table_root)
+
+
 def quarantined(spark: SparkSession, root: str) -> DataFrame:
     """Every ragged answer the merge has set aside so far."""
     schema = T.StructType(

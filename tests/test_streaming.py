@@ -96,3 +96,5 @@ def test_weather_stream_merge_matches_batch_merge_whatever_the_arrival_order(spa
     everything = spark.createDataFrame([newer, older, ragged], WEATHER_RESPONSES)
     assert rows_of(current) == rows_of(loads.merge_daily_weather(stored, everything))
     assert [r.response_id for r in weather_streams.quarantined(spark, root).collect()] == [3]
+    saved = weather_streams.save_current(spark, stored, root, "merged_stream_test", f"{scratch}/saved")
+    assert rows_of(saved) == rows_of(current)
