@@ -68,18 +68,12 @@ def rank_within_buckets(
 
     A plain window sorts each whole ``by`` group in one task, so one group holding a large
     share of the rows holds up the job. Here each group's values are cut into ``buckets``
-    ranges at approximate quantiles, and a rank is the number of rows (or distinct values)
-    in the ranges above, plus the rank inside the value's own range:
-
-    1. one row per distinct (by, value) with its multiplicity;
-    2. per group, ``buckets - 1`` cut points (``percentile_approx``; exactness does not
-       depend on them, only balance does); a value's bucket is the number of cut points above
-       it, so higher values get lower buckets and equal values share one;
-    3. per (group, bucket), how many rows and distinct values it holds, summed over the
-       buckets before it (a window over at most ``buckets`` rows per group);
-    4. inside each (group, bucket), the rows or distinct values above each value (a window
-       over one bucket, so work is spread over ``buckets`` times more tasks);
-    5. each input row gets the rank of its value through a null-safe equi-join.
+    ranges at approximate quantiles (exactness does not depend on the cut points, only the
+    balance does). A value's range is the number of cut points above it, so higher values get
+    lower ranges and equal values share one; NULL, above every number, goes to range 0. A
+    row's rank is then the rank inside its (group, range), computed by a window over that
+    range alone, plus the rows (or, for ``dense``, the distinct values) of the ranges above
+    it, summed over a table of at most ``buckets`` rows per group.
     """
     keys = list(by)
     value = F.col(measure)
@@ -89,65 +83,49 @@ def rank_within_buckets(
             *[F.col(c).alias(f"{prefix}{c}") if c in cols else F.col(c) for c in frame.columns]
         )
 
-    def same(prefix_a: str, prefix_b: str, cols: Sequence[str]):
+    def same(prefix: str, cols: Sequence[str]):
         cond = F.lit(True)
         for c in cols:
-            cond = cond & F.col(f"{prefix_a}{c}").eqNullSafe(F.col(f"{prefix_b}{c}"))
+            cond = cond & F.col(c).eqNullSafe(F.col(f"{prefix}{c}"))
         return cond
 
-    values = df.groupBy(*keys, measure).agg(F.count(F.lit(1)).alias("_n"))
     fractions = [i / buckets for i in range(1, buckets)]
-    # Quantiles of the distinct values: those are what the per-bucket window walks over.
-    cuts = values.where(value.isNotNull()).groupBy(*keys).agg(
+    cuts = df.where(value.isNotNull()).groupBy(*keys).agg(
         F.percentile_approx(value, fractions, 1000).alias("_cuts")
     )
     placed = (
-        values.join(renamed(cuts, "_c_", keys), same("", "_c_", keys), "left")
-        .select(
-            *keys,
-            measure,
-            "_n",
-            F.coalesce(F.size(F.filter("_cuts", lambda c: c > value)), F.lit(0)).alias("_bucket"),
+        df.join(renamed(cuts, "_c_", keys), same("_c_", keys), "left")
+        .withColumn(
+            "_bucket",
+            F.coalesce(F.size(F.filter("_cuts", lambda c: c > value)), F.lit(0)),
         )
+        .drop("_cuts", *[f"_c_{k}" for k in keys])
     )
     earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1
     )
+    if dense:
+        # Distinct values, NULL counting as one value.
+        size = F.count_distinct(value) + F.max(F.when(value.isNull(), 1).otherwise(0))
+    else:
+        size = F.count(F.lit(1))
     offsets = (
         placed.groupBy(*keys, "_bucket")
-        .agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
+        .agg(size.alias("_size"))
         .select(
             *keys,
             "_bucket",
-            F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_rows_before"),
-            F.coalesce(F.sum("_distinct").over(earlier), F.lit(0)).alias("_distinct_before"),
+            F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"),
         )
     )
     inside = Window.partitionBy(*keys, "_bucket").orderBy(F.desc_nulls_first(measure))
-    above_inside = F.coalesce(
-        F.sum("_n").over(inside.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-    )
-    ranked = placed.select(
-        *keys,
-        measure,
-        "_bucket",
-        above_inside.alias("_rows_above"),
-        (F.row_number().over(inside) - 1).alias("_distinct_above"),
-    )
-    before = "_distinct_before" if dense else "_rows_before"
-    above = "_distinct_above" if dense else "_rows_above"
-    rank = (
-        ranked.join(
-            renamed(offsets, "_o_", [*keys, "_bucket"]),
-            same("", "_o_", [*keys, "_bucket"]),
-            "inner",
-        )
-        .select(
-            *[F.col(k).alias(f"_r_{k}") for k in [*keys, measure]],
-            (F.lit(1) + F.col(before) + F.col(above)).cast("int").alias(name),
-        )
+    local = (F.dense_rank() if dense else F.rank()).over(inside)
+    before = "_before"
+    ranked = placed.withColumn("_local", local)
+    joined = ranked.join(
+        renamed(offsets, "_o_", [*keys, "_bucket"]), same("_o_", [*keys, "_bucket"]), "inner"
     )
-    return df.join(rank, same("", "_r_", [*keys, measure]), "inner").select(*df.columns, name)
+    return joined.select(*df.columns, (F.col(before) + F.col("_local")).cast("int").alias(name))
 
 
 def leaders(
