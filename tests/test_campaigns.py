@@ -157,3 +157,17 @@ def test_bucketed_rank_equals_window_rank(spark, rows, buckets, dense):
     plain = sorted(map(tuple, rank_within(df, ["year", "month"], "total", "r", dense=dense).collect()), key=repr)
     split = sorted(map(tuple, rank_within_buckets(df, ["year", "month"], "total", "r", dense=dense, buckets=buckets).collect()), key=repr)
     assert plain == split
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(row, min_size=1, max_size=30))
+def test_device_clicks_keep_total_and_leaders_agree(spark, rows):
+    df = ads(spark, rows)
+    device_total = sum(r.total_clicks or 0 for r in campaigns.campaign_device_clicks(df).collect())
+    assert device_total == sum(r[3] for r in rows if r[3] is not None)
+    from daybook.operators.relational import leaders
+
+    totals = campaigns.monthly_campaign_totals(df)
+    by_rank = {tuple(r)[:3] for r in leaders(totals, ["year", "month"], "total_cost").collect()}
+    by_dense = {tuple(r)[:3] for r in leaders(totals, ["year", "month"], "total_cost", dense=True).collect()}
+    assert by_rank == by_dense
