@@ -2,8 +2,8 @@
 
 An answer carries a half-open time axis ``[time_start, time_end)`` with a fixed step and one
 float array per requested variable, in the order the request named them. Unpacking turns it
-into one typed row per local calendar day. Everything here is built from Spark's array and
-higher-order functions, so no Python runs per row.
+into one typed row per local calendar day. Everything here is built from Spark's array,
+generator and higher-order functions, so no Python runs per row.
 """
 
 from __future__ import annotations
@@ -22,12 +22,12 @@ KMH_PER_MS = 3.6
 RESPONSE_LIFETIME_SECONDS = 3600
 
 
-def axis_length(df_time_start: Column, df_time_end: Column, step: Column) -> Column:
+def axis_length(time_start: Column, time_end: Column, step: Column) -> Column:
     """Number of instants ``time_start + i * step`` below ``time_end``; 0 for an empty axis.
 
     NULL when the step is not positive on a non-empty axis, which makes the answer unusable.
     """
-    span = df_time_end - df_time_start
+    span = time_end - time_start
     return (
         F.when(span <= 0, F.lit(0).cast("long"))
         .when(step > 0, F.ceil(span / step).cast("long"))
