@@ -42,38 +42,47 @@ def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def campaign_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks and exact cost per (date, campaign_id), sorted by date then campaign."""
     return campaigns.campaign_daily_totals(_ads(spark, tables_dir))
 
 
 def campaign_device_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks per (campaign_id, device), devices exactly as stored."""
     return campaigns.campaign_device_clicks(_ads(spark, tables_dir))
 
 
 def monthly_campaign_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks and exact cost per (calendar year, month, campaign_id)."""
     return campaigns.monthly_campaign_totals(_ads(spark, tables_dir))
 
 
 def monthly_campaign_click_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every campaign's rank within its month by clicks (NULL first, gaps after ties)."""
     return campaigns.monthly_campaign_click_rank(_ads(spark, tables_dir))
 
 
 def monthly_campaign_cost_dense_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every campaign's dense rank within its month by exact cost (NULL first)."""
     return campaigns.monthly_campaign_cost_dense_rank(_ads(spark, tables_dir))
 
 
 def monthly_top_campaign_by_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most-clicked campaign(s) of each month, every tie kept."""
     return campaigns.monthly_top_campaign_by_clicks(_ads(spark, tables_dir))
 
 
 def monthly_top_campaign_by_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Highest-spending campaign(s) of each month, every tie kept."""
     return campaigns.monthly_top_campaign_by_cost(_ads(spark, tables_dir))
 
 
 def ad_report_lines_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest delivered figures and delivery count of each (date, campaign, device) line."""
     return campaigns.ad_report_lines_latest(_ads(spark, tables_dir))
 
 
 def ad_arrival_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC arrival day: rows, rows more than a day late, largest delay."""
     return campaigns.ad_arrival_lateness(_ads(spark, tables_dir))
 
 
@@ -81,28 +90,34 @@ def ad_arrival_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unpack_daily_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed daily rows (local days, m/s, NaN as NULL) of every usable answer."""
     return responses.unpack_daily_series(_responses(spark, tables_dir))
 
 
 def ragged_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answers whose arrays disagree with their names or time axis."""
     return responses.ragged_responses(_responses(spark, tables_dir))
 
 
 def latest_response_per_request(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest answer of every request."""
     return responses.latest_response_per_request(_responses(spark, tables_dir))
 
 
 def location_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Point, elevation and zone of each location's newest answer."""
     return responses.location_metadata(_responses(spark, tables_dir))
 
 
 def requests_needing_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests no answer younger than an hour can serve."""
     return responses.requests_needing_refresh(
         _requests(spark, tables_dir), _responses(spark, tables_dir)
     )
 
 
 def build_trailing_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One request per location for the two months up to the as-of date."""
     return responses.build_trailing_requests(
         _requests(spark, tables_dir), AS_OF, TRAILING_MONTHS
     )
@@ -112,38 +127,47 @@ def build_trailing_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sunny_day_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct sunny dates (code 0 or 1) per location."""
     return weather.sunny_day_count(_weather(spark, tables_dir))
 
 
 def warm_day_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct dates per location with a real maximum of at least 20 °C."""
     return weather.warm_day_count(_weather(spark, tables_dir))
 
 
 def monthly_weather_day_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days, sunny days and warm days per location and month."""
     return weather.monthly_weather_day_counts(_weather(spark, tables_dir))
 
 
 def extreme_day_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three hottest dates per location with Russian date labels."""
     return weather.extreme_day_labels(_weather(spark, tables_dir))
 
 
 def extreme_day_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Union of the three hottest and three windiest dates per location."""
     return weather.extreme_day_candidates(_weather(spark, tables_dir))
 
 
 def windiest_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three windiest dates per location."""
     return weather.windiest_days(_weather(spark, tables_dir))
 
 
 def hottest_days_overall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three hottest (location, date) days of the whole table, labelled."""
     return weather.hottest_days_overall(_weather(spark, tables_dir))
 
 
 def trailing_months_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored rows of the two months up to the as-of date."""
     return weather.trailing_months_weather(_weather(spark, tables_dir), AS_OF, TRAILING_MONTHS)
 
 
 def weather_period_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sunny days, warm days and hottest-day labels per location over the trailing window."""
     return weather.weather_period_report(_weather(spark, tables_dir), AS_OF, TRAILING_MONTHS)
 
 
@@ -151,6 +175,7 @@ def weather_period_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_weather_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(location_id, date) keys that are repeated or NULL, with their row counts."""
     return key_violations(_weather(spark, tables_dir), ["location_id", "date"])
 
 
