@@ -118,3 +118,13 @@ def test_ingest_fetches_only_stale_requests(spark, scratch):
     assert [r.request_id for r in spark.read.parquet(f"{scratch}/fetched").collect()] == [11]
     assert loaded.count() == 3
     assert {r.weather_code for r in loaded.collect()} <= {0, 1, 2}
+
+
+def test_clean_keys_have_no_violations_until_broken(spark):
+    from daybook.operators.relational import key_violations
+
+    clean = [r for r in STORED if r[0] is not None][1:]
+    assert key_violations(weather_table(spark, clean), ["location_id", "date"]).count() == 0
+    broken = clean + [clean[0], (1, None, 0, 1.0, 1.0, 1.0, 1.0, 1.0)]
+    rows = {(r.location_id, r.date): r.row_count for r in key_violations(weather_table(spark, broken), ["location_id", "date"]).collect()}
+    assert rows == {(clean[0][0], clean[0][1]): 2, (1, None): 1}

@@ -3,6 +3,8 @@
 import datetime as dt
 import math
 
+import numpy as np
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -182,3 +184,59 @@ def test_lengths_do_not_depend_on_ansi_mode(spark):
             assert [r[0] for r in df.select(responses.length(df.a)).collect()] == [2, None]
     finally:
         spark.conf.set("spark.sql.ansi.enabled", previous)
+
+
+def brute_unpack(row):
+    """Plain-Python unpacking of one answer tuple, for comparison."""
+    (rid, _req, loc, *_rest) = row
+    daily, unit = row[7], row[8]
+    offset, start, end, step, variables = row[15], row[16], row[17], row[18], row[19]
+    n = max(0, -(-(end - start) // step)) if end > start else 0
+    if len(variables) != len(daily) or any(len(a) != n for a in variables) or n == 0:
+        return []
+    out = []
+    for i in range(n):
+        day = dt.date(1970, 1, 1) + dt.timedelta(days=(start + i * step + offset) // DAY)
+        values = []
+        for m in MEASURES:
+            v = None
+            if m in daily:
+                raw = variables[daily.index(m)][i]
+                v = None if math.isnan(raw) else float(np.float32(raw))
+            if v is not None and m == "weather_code":
+                v = int(v)
+            if v is not None and m == "wind_speed_10m_max" and unit == "kmh":
+                v = v / 3.6
+            values.append(v)
+        out.append((rid, loc, day, *values))
+    return out
+
+
+measure_subset = st.lists(st.sampled_from(MEASURES), min_size=1, max_size=6, unique=True)
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            measure_subset,
+            st.integers(0, 4),
+            st.integers(-1, 1),
+            st.sampled_from(["ms", "kmh"]),
+            st.sampled_from([0, 10800, -18000]),
+            st.lists(st.one_of(st.just(math.nan), st.integers(0, 40).map(float)), min_size=5, max_size=5),
+        ),
+        min_size=1,
+        max_size=5,
+    )
+)
+def test_unpack_matches_brute_force(spark, answers):
+    rows = []
+    for k, (names, days, ragged, unit, offset, pool) in enumerate(answers):
+        arrays = [[pool[(i + j) % 5] for i in range(days)] for j in range(len(names))]
+        if ragged and arrays:
+            arrays[0] = arrays[0][:-1] if ragged < 0 else arrays[0] + [1.0]
+        rows.append(answer(response_id=k, daily=names, variables=arrays, days=days, unit=unit, offset=offset))
+    got = sorted((tuple(r) for r in responses.unpack_daily_series(frame(spark, rows)).collect()), key=repr)
+    want = sorted((r for row in rows for r in brute_unpack(row)), key=repr)
+    assert got == want
