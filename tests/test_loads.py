@@ -78,6 +78,8 @@ def test_jdbc_round_trip_turns_nan_into_null(spark):
     expected = rows_of(loads.nan_as_null(df))
     assert rows_of(back) == expected
     assert any(r[3] is None and r[1] == D(2024, 9, 4) for r in expected)
+    again = loads.jdbc_round_trip(df.limit(5), url, "DW", properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    assert again.count() == 5
 
 
 def test_ingest_quarantines_ragged_and_loads_newest(spark, scratch):
