@@ -223,8 +223,10 @@ def weather_daily_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_weather_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upserts all stored answers into the stored daily weather and saves the merged table."""
     root = run_dir(spark, "daily_weather_merge")
-    merged = loads.merge_daily_weather(_weather(spark, tables_dir), _responses(spark, tables_dir))
-    return loads.replace_table(spark, merged, "daily_weather_merged", root)
+    merged = loads.merge_daily_weather(
+        _weather(spark, tables_dir), _responses(spark, tables_dir), staging=f"{root}/new"
+    )
+    return loads.replace_table(spark, merged, "daily_weather_merged", f"{root}/table")
 
 
 def weather_run_and_report(spark: SparkSession, tables_dir: str) -> DataFrame:

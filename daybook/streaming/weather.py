@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook.operators.relational import latest_per_key
-from daybook.plans.loads import replace_table, typed
+from daybook.plans.loads import merge_daily_rows, replace_table
 from daybook.plans.responses import PROVENANCE, ragged_responses, unpack_daily
 from daybook.schemas import DAILY_WEATHER, DAILY_WEATHER_KEY, MEASURES, WEATHER_RESPONSES
 from daybook.streaming import changelog
@@ -80,11 +80,7 @@ def current_table(spark: SparkSession, stored: DataFrame, root: str) -> DataFram
     newest = latest_per_key(changes, DAILY_WEATHER_KEY, PROVENANCE, MEASURES).select(
         *DAILY_WEATHER_KEY, *MEASURES
     )
-    newest = typed(newest, DAILY_WEATHER)
-    kept = typed(stored, DAILY_WEATHER).join(
-        newest.select(*DAILY_WEATHER_KEY), DAILY_WEATHER_KEY, "left_anti"
-    )
-    return kept.unionByName(newest)
+    return merge_daily_rows(stored, newest)
 
 
 def save_current(
