@@ -46,3 +46,15 @@ def test_no_python_in_batch_reports(spark, folder, name):
 def test_aggregates_combine_before_the_shuffle(spark, folder):
     p = plan(jobs.campaign_daily_totals(spark, folder))
     assert "partial_sum" in p
+
+
+def test_full_month_ranks_window_over_value_ranges(spark, folder):
+    p = plan(jobs.monthly_campaign_click_rank(spark, folder))
+    assert "percentile_approx" in p
+    assert "_bucket" in p and "windowspecdefinition(year" in p
+
+
+def test_refresh_decision_compares_no_pairs(spark, folder):
+    p = plan(jobs.requests_needing_refresh(spark, folder))
+    assert "Window" not in p and "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
+    assert "partial_min" in p and "partial_max" in p
