@@ -84,6 +84,7 @@ def start_report(
     available_now: bool = True,
     processing_time: str | None = None,
     state_partitions: int | None = None,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Starts the stream of ``report`` ('daily_totals', 'device_clicks' or 'monthly_totals').
 
@@ -94,14 +95,22 @@ def start_report(
     ``state_partitions`` fixes how many partitions the aggregation state is split into when
     the checkpoint is created (a restart keeps the checkpoint's count). Every partition is a
     state store committed per micro-batch, so size it to the state, not to a shuffle default.
+    ``compact_every`` snapshots the emitted totals every that many batches, which keeps
+    reading the report bounded on a stream that runs for a long time.
     """
-    build, _, _ = REPORTS[report]
+    build, schema, keys = REPORTS[report]
     updates = build(read_ad_stream(spark, landing, max_files_per_trigger))
     changes = f"{root}/changes"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        changelog.write_batch(batch, batch_id, changes)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            changelog.compact(batch.sparkSession, changes, schema, keys, through=batch_id)
+
     writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", f"{root}/checkpoint")
-        .foreachBatch(lambda batch, batch_id: changelog.write_batch(batch, batch_id, changes))
+        .foreachBatch(write)
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -121,9 +130,13 @@ def start_report(
 def current_report(spark: SparkSession, report: str, root: str) -> DataFrame:
     """The report as of the last completed micro-batch."""
     _, schema, keys = REPORTS[report]
-    values = [f.name for f in schema.fields if f.name not in keys]
-    changes = changelog.read_changes(spark, f"{root}/changes", schema)
-    return changelog.latest_values(changes, keys, values)
+    return changelog.read_current(spark, f"{root}/changes", schema, keys)
+
+
+def compact_report(spark: SparkSession, report: str, root: str) -> int | None:
+    """Snapshots the report's current totals; later reads start from the snapshot."""
+    _, schema, keys = REPORTS[report]
+    return changelog.compact(spark, f"{root}/changes", schema, keys)
 
 
 def current_top_by_clicks(spark: SparkSession, root: str) -> DataFrame:

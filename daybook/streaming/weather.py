@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from daybook.operators.relational import latest_per_key
 from daybook.plans.loads import merge_daily_rows, replace_table
 from daybook.plans.responses import PROVENANCE, ragged_responses, unpack_daily
 from daybook.schemas import DAILY_WEATHER, DAILY_WEATHER_KEY, MEASURES, WEATHER_RESPONSES
@@ -76,13 +75,17 @@ def start_merge(
 
 def current_table(spark: SparkSession, stored: DataFrame, root: str) -> DataFrame:
     """Stored daily weather with every merged answer applied, newest answer winning per key."""
-    changes = changelog.read_changes(spark, f"{root}/changes", CHANGES)
-    newest = latest_per_key(changes, DAILY_WEATHER_KEY, PROVENANCE, MEASURES).select(
-        *DAILY_WEATHER_KEY, *MEASURES
-    )
+    newest = changelog.read_current(
+        spark, f"{root}/changes", CHANGES, DAILY_WEATHER_KEY, PROVENANCE
+    ).select(*DAILY_WEATHER_KEY, *MEASURES)
     return merge_daily_rows(stored, newest)
 
 
+def compact(spark: SparkSession, root: str) -> int | None:
+    """Snapshots the newest row per key merged so far; later reads start from the snapshot."""
+    return changelog.compact(spark, f"{root}/changes", CHANGES, DAILY_WEATHER_KEY, PROVENANCE)
+
+
 def save_current(
     spark: SparkSession, stored: DataFrame, root: str, table: str, table_root: str
 ) -> DataFrame:

@@ -54,6 +54,8 @@ def test_ad_streams_resume_without_loss_or_double_count(spark, scratch):
     roots = {r: f"{scratch}/{r}" for r in ad_streams.REPORTS}
     for report, root in roots.items():
         ad_streams.run_until_caught_up(spark, report, landing, root)
+        assert ad_streams.compact_report(spark, report, root) == 1
+        assert ad_streams.compact_report(spark, report, root) == 1
     # Stop, let more rows land (one late by months), and restart from the checkpoints.
     land(spark, batches[2], AD_STATS, landing)
     for report, root in roots.items():
@@ -78,6 +80,20 @@ def test_ad_streams_resume_without_loss_or_double_count(spark, scratch):
     )
 
 
+def test_compacting_every_batch_keeps_the_report(spark, scratch):
+    landing = f"{scratch}/landing"
+    for i, rows in enumerate([FIRST, SECOND, THIRD]):
+        land(spark, ad_rows(10 * i, rows), AD_STATS, landing)
+    root = f"{scratch}/daily"
+    query = ad_streams.start_report(spark, "daily_totals", landing, root, compact_every=1)
+    query.awaitTermination()
+    everything = spark.createDataFrame([r for i, b in enumerate([FIRST, SECOND, THIRD]) for r in ad_rows(10 * i, b)], AD_STATS)
+    assert same(ad_streams.current_report(spark, "daily_totals", root), campaigns.campaign_daily_totals(everything, ordered=False))
+    from daybook.streaming import changelog
+
+    assert changelog.latest_snapshot(spark, f"{root}/changes") == 2
+
+
 def test_report_is_empty_before_the_first_batch(spark, scratch):
     assert ad_streams.current_report(spark, "daily_totals", f"{scratch}/none").count() == 0
 
@@ -91,6 +107,7 @@ def test_weather_stream_merge_matches_batch_merge_whatever_the_arrival_order(spa
     land(spark, [newer], WEATHER_RESPONSES, landing)
     root = f"{scratch}/merge"
     weather_streams.run_until_caught_up(spark, stored, landing, root)
+    assert weather_streams.compact(spark, root) == 0
     land(spark, [older, ragged], WEATHER_RESPONSES, landing)
     current = weather_streams.run_until_caught_up(spark, stored, landing, root)
     everything = spark.createDataFrame([newer, older, ragged], WEATHER_RESPONSES)
