@@ -116,6 +116,13 @@ def requests_needing_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def weather_request_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per request: days asked, answers stored and usable, requested days covered and missing."""
+    return responses.weather_request_coverage(
+        _requests(spark, tables_dir), _responses(spark, tables_dir)
+    )
+
+
 def build_trailing_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One request per location for the two months up to the as-of date."""
     return responses.build_trailing_requests(

@@ -223,6 +223,60 @@ def requests_needing_refresh(
     return joined.where(~F.coalesce(served, F.lit(False))).select("request_id", "requested_at")
 
 
+def weather_request_coverage(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per request: days asked for, answers stored, usable answers, requested days covered.
+
+    ``requested_days`` counts start_date..end_date (0 when reversed). ``usable_answers`` counts
+    answers that unpack into rows. ``covered_days`` counts requested dates that some usable
+    answer of the request covers, by local day; ``missing_days`` is the rest. Requested dates
+    are expanded per request (a bounded range) and matched to covered dates with one equi-join
+    on (request_id, date).
+    """
+    axis = _axis(responses)
+    answers = responses.groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("answers"),
+        F.count_if(usable(axis) & (axis > 0)).alias("usable_answers"),
+    )
+    covered = (
+        unpack_daily(responses, carry=("request_id",))
+        .select("request_id", "date")
+        .distinct()
+        .withColumn("_covered", F.lit(1))
+    )
+    asked = requests.select(
+        "request_id",
+        "location_id",
+        F.explode(
+            F.when(
+                F.col("start_date") <= F.col("end_date"),
+                F.sequence(F.col("start_date"), F.col("end_date")),
+            ).otherwise(F.array().cast("array<date>"))
+        ).alias("date"),
+    )
+    days = (
+        asked.join(covered, ["request_id", "date"], "left")
+        .groupBy("request_id")
+        .agg(F.count(F.lit(1)).alias("_asked"), F.count("_covered").alias("covered_days"))
+    )
+    requested = F.greatest(F.datediff("end_date", "start_date") + 1, F.lit(0))
+    return (
+        requests.select("request_id", "location_id", requested.alias("requested_days"))
+        .join(answers, "request_id", "left")
+        .join(days, "request_id", "left")
+        .select(
+            "request_id",
+            "location_id",
+            "requested_days",
+            F.coalesce("answers", F.lit(0)).cast("bigint").alias("answers"),
+            F.coalesce("usable_answers", F.lit(0)).cast("bigint").alias("usable_answers"),
+            F.coalesce("covered_days", F.lit(0)).cast("bigint").alias("covered_days"),
+            (F.col("requested_days") - F.coalesce("covered_days", F.lit(0)))
+            .cast("bigint")
+            .alias("missing_days"),
+        )
+    )
+
+
 TRAILING_MONTHS = 2
 
 
@@ -354,3 +408,26 @@ FROM (SELECT *, row_number() OVER (PARTITION BY location_id ORDER BY requested_a
       FROM weather_requests) AS r
 WHERE rn = 1
 """
+
+WEATHER_REQUEST_COVERAGE_SQL = f"""
+WITH u AS ({unpacked_sql("weather_responses")}),
+covered AS (SELECT DISTINCT r.request_id, u.date FROM u JOIN weather_responses AS r USING (response_id)),
+asked AS (SELECT request_id, CAST(unnest(generate_series(start_date, end_date, INTERVAL 1 DAY)) AS DATE) AS date
+          FROM weather_requests WHERE start_date <= end_date),
+days AS (SELECT a.request_id, count(c.date) AS covered_days
+         FROM asked AS a LEFT JOIN covered AS c ON a.request_id = c.request_id AND a.date = c.date
+         GROUP BY a.request_id),
+answers AS (SELECT request_id, count(*) AS answers,
+                   count_if({_USABLE_SQL} AND {_AXIS_SQL} > 0) AS usable_answers
+            FROM weather_responses GROUP BY request_id)
+SELECT q.request_id, q.location_id,
+       CAST(greatest(q.end_date - q.start_date + 1, 0) AS INTEGER) AS requested_days,
+       CAST(coalesce(a.answers, 0) AS BIGINT) AS answers,
+       CAST(coalesce(a.usable_answers, 0) AS BIGINT) AS usable_answers,
+       CAST(coalesce(d.covered_days, 0) AS BIGINT) AS covered_days,
+       CAST(greatest(q.end_date - q.start_date + 1, 0) - coalesce(d.covered_days, 0) AS BIGINT)
+         AS missing_days
+FROM weather_requests AS q
+LEFT JOIN answers AS a USING (request_id)
+LEFT JOIN days AS d USING (request_id)
+"""

@@ -240,3 +240,19 @@ def test_unpack_matches_brute_force(spark, answers):
     got = sorted((tuple(r) for r in responses.unpack_daily_series(frame(spark, rows)).collect()), key=repr)
     want = sorted((r for row in rows for r in brute_unpack(row)), key=repr)
     assert got == want
+
+
+def test_request_coverage(spark):
+    reqs = spark.createDataFrame([
+        request(10, dt.datetime(2024, 9, 6)),
+        request(11, dt.datetime(2024, 9, 6), lat=61.0),
+        (12, 5, 59.9, 30.3, D(2024, 9, 5), D(2024, 9, 3), list(MEASURES), "ms", "Europe/Moscow", dt.datetime(2024, 9, 6)),
+    ], WEATHER_REQUESTS)
+    answers = frame(spark, [
+        answer(response_id=1, request_id=10, days=2),
+        answer(response_id=2, request_id=10, variables=[[1.0, 2.0]] * 6),
+        answer(response_id=3, request_id=11, start=START - DAY, days=2),
+    ])
+    rows = {r.request_id: tuple(r)[2:] for r in responses.weather_request_coverage(reqs, answers).collect()}
+    # request 11 asks for 09-03..09-05; its answer covers 09-02 and 09-03 only.
+    assert rows == {10: (3, 2, 1, 2, 1), 11: (3, 1, 1, 1, 2), 12: (0, 0, 0, 0, 0)}
