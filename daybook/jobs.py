@@ -76,6 +76,11 @@ def monthly_top_campaign_by_cost(spark: SparkSession, tables_dir: str) -> DataFr
     return campaigns.monthly_top_campaign_by_cost(_ads(spark, tables_dir))
 
 
+def monthly_campaign_cost_per_click(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly clicks, exact cost and cost per click per campaign (NULL without clicks)."""
+    return campaigns.monthly_campaign_cost_per_click(_ads(spark, tables_dir))
+
+
 def ad_report_lines_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest delivered figures and delivery count of each (date, campaign, device) line."""
     return campaigns.ad_report_lines_latest(_ads(spark, tables_dir))

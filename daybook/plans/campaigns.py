@@ -110,6 +110,18 @@ def monthly_top_campaign_by_cost(
     return sort_nulls_last(out, [*MONTH_KEYS, "campaign_id"]) if ordered else out
 
 
+def monthly_campaign_cost_per_click(ads: DataFrame) -> DataFrame:
+    """Monthly totals with the average cost of a click: total_cost / total_clicks.
+
+    NULL when the month's clicks are 0 or NULL. The ratio is a double (a reporting figure, not
+    money that must tie); the totals stay exact.
+    """
+    totals = monthly_campaign_totals(ads)
+    clicks = F.col("total_clicks")
+    ratio = F.col("total_cost").cast("double") / clicks.cast("double")
+    return totals.withColumn("cost_per_click", F.when(clicks > 0, ratio))
+
+
 REPORT_LINE = ["date", "campaign_id", "device"]
 
 
@@ -223,3 +235,9 @@ FROM (SELECT *, DATE '1970-01-01' + CAST(floor(epoch(ingested_at) / 86400) AS IN
       FROM ad_stats) AS a
 GROUP BY arrival_date
 """
+
+MONTHLY_CAMPAIGN_COST_PER_CLICK_SQL = f"""
+SELECT *, CASE WHEN total_clicks > 0
+               THEN CAST(total_cost AS DOUBLE) / CAST(total_clicks AS DOUBLE) END AS cost_per_click
+FROM ({MONTHLY_CAMPAIGN_TOTALS_SQL}) AS t
+"""

@@ -171,3 +171,9 @@ def test_device_clicks_keep_total_and_leaders_agree(spark, rows):
     by_rank = {tuple(r)[:3] for r in leaders(totals, ["year", "month"], "total_cost").collect()}
     by_dense = {tuple(r)[:3] for r in leaders(totals, ["year", "month"], "total_cost", dense=True).collect()}
     assert by_rank == by_dense
+
+
+def test_cost_per_click_is_null_without_clicks(edge):
+    rows = {(r.year, r.month, r.campaign_id): r.cost_per_click for r in campaigns.monthly_campaign_cost_per_click(edge).collect()}
+    assert rows[(2024, 1, 1)] == pytest.approx(10.30 / 10)
+    assert rows[(2024, 2, 2)] is None
