@@ -12,6 +12,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+_FIXED_WIDTH = (T.NumericType, T.DateType, T.TimestampType, T.TimestampNTZType, T.BooleanType)
 
 
 def _unique(names: Sequence[str]) -> list[str]:
@@ -154,8 +158,18 @@ def latest_per_key(
 
     Done as one aggregate of ``max(struct(order..., values...))``, which reduces each input
     partition to one row per key before the shuffle. ``order`` must be unique within a key.
+    When ``order`` is one column and every value is fixed-width, each value is taken with
+    ``max_by`` instead, which Spark runs as a hash aggregate rather than a sort-based one.
     """
     fields = _unique([*order, *values])
+    if len(order) == 1 and all(isinstance(df.schema[c].dataType, _FIXED_WIDTH) for c in fields):
+        by = F.col(order[0])
+        picked = [F.max(by).alias(order[0])] + [
+            F.max_by(c, by).alias(c) for c in fields if c != order[0] and c not in keys
+        ]
+        return df.groupBy(*keys).agg(*picked).select(
+            *keys, *[c for c in fields if c not in keys]
+        )
     packed = F.max(F.struct(*[F.col(c) for c in fields])).alias("_latest")
     return df.groupBy(*keys).agg(packed).select(
         *keys, *[F.col(f"_latest.{c}").alias(c) for c in fields if c not in keys]

@@ -58,3 +58,10 @@ def test_refresh_decision_compares_no_pairs(spark, folder):
     p = plan(jobs.requests_needing_refresh(spark, folder))
     assert "Window" not in p and "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
     assert "partial_min" in p and "partial_max" in p
+
+
+def test_changelog_reads_use_a_hash_aggregate(spark, scratch):
+    from daybook.streaming import campaigns as ad_streams
+
+    p = plan(ad_streams.current_report(spark, "daily_totals", f"{scratch}/none"))
+    assert "max_by" in p and "SortAggregate" not in p
