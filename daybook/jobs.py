@@ -173,6 +173,11 @@ def hottest_days_overall(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weather.hottest_days_overall(_weather(spark, tables_dir))
 
 
+def daily_weather_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days missing from each location's stored series between its first and last date."""
+    return weather.daily_weather_gaps(_weather(spark, tables_dir))
+
+
 def trailing_months_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored rows of the two months up to the as-of date."""
     return weather.trailing_months_weather(_weather(spark, tables_dir), AS_OF, TRAILING_MONTHS)
