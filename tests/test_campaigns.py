@@ -21,6 +21,7 @@ def ads(spark, rows):
     )
 
 
+# Made-up ad statistics with ties, a NULL device and a NULL click count.
 EDGE = [
     (D(2023, 1, 15), 1, "DESKTOP", 4, "1.00"),
     (D(2024, 1, 1), 1, "DESKTOP", 6, "10.10"),

@@ -22,6 +22,7 @@ def weather_table(spark, rows):
     return spark.createDataFrame(rows, DAILY_WEATHER)
 
 
+# Made-up stored daily weather, with a repeated row, NaN and a NULL key.
 STORED = [
     (1, D(2024, 9, 3), 3, 10.0, 5.0, 9.0, 4.0, 2.0),
     (1, D(2024, 9, 3), 3, 10.0, 5.0, 9.0, 4.0, 2.0),

@@ -16,6 +16,7 @@ START = 1725310800  # 2024-09-02 21:00 UTC, local midnight at UTC+3
 DAY = 86400
 
 
+# Made-up weather-service answers for the tests; some are deliberately ragged.
 def answer(response_id=1, request_id=10, daily=MEASURES, variables=None, start=START, days=3,
            unit="ms", fetched_at=1_000_000, offset=10800, location_id=5):
     if variables is None:

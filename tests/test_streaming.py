@@ -21,6 +21,7 @@ def ad_rows(offset_hours, rows):
     ]
 
 
+# Made-up ad rows arriving in three deliveries, one of them months late.
 FIRST = [
     (D(2024, 2, 1), 1, "MOBILE", 5, "1.50"),
     (D(2024, 2, 1), 1, "MOBILE", 5, "1.50"),
