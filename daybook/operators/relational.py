@@ -108,28 +108,23 @@ def rank_within_buckets(
     earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    if dense:
-        # Distinct values, NULL counting as one value.
-        size = F.count_distinct(value) + F.max(F.when(value.isNull(), 1).otherwise(0))
-    else:
-        size = F.count(F.lit(1))
-    offsets = (
-        placed.groupBy(*keys, "_bucket")
-        .agg(size.alias("_size"))
-        .select(
-            *keys,
-            "_bucket",
-            F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"),
-        )
-    )
     inside = Window.partitionBy(*keys, "_bucket").orderBy(F.desc_nulls_first(measure))
     local = (F.dense_rank() if dense else F.rank()).over(inside)
-    before = "_before"
     ranked = placed.withColumn("_local", local)
+    if dense:
+        # A range's distinct values (NULL counting as one) are its highest dense rank.
+        sizes = ranked.groupBy(*keys, "_bucket").agg(F.max("_local").alias("_size"))
+    else:
+        sizes = placed.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select(
+        *keys,
+        "_bucket",
+        F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"),
+    )
     joined = ranked.join(
         renamed(offsets, "_o_", [*keys, "_bucket"]), same("_o_", [*keys, "_bucket"]), "inner"
     )
-    return joined.select(*df.columns, (F.col(before) + F.col("_local")).cast("int").alias(name))
+    return joined.select(*df.columns, (F.col("_before") + F.col("_local")).cast("int").alias(name))
 
 
 def leaders(
