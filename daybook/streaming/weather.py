@@ -59,12 +59,29 @@ def start_merge(
     max_files_per_trigger: int = 1,
     available_now: bool = True,
     processing_time: str | None = None,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
-    """Starts merging answers landing in ``landing``; checkpoint and changelogs go below ``root``."""
+    """Starts merging answers landing in ``landing``; checkpoint and changelogs go below ``root``.
+
+    ``compact_every`` snapshots the merged rows every that many batches, keeping reads bounded.
+    """
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        apply_batch(batch, batch_id, root)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            changelog.compact(
+                batch.sparkSession,
+                f"{root}/changes",
+                CHANGES,
+                DAILY_WEATHER_KEY,
+                PROVENANCE,
+                through=batch_id,
+            )
+
     writer = (
         read_response_stream(spark, landing, max_files_per_trigger)
         .writeStream.option("checkpointLocation", f"{root}/checkpoint")
-        .foreachBatch(lambda batch, batch_id: apply_batch(batch, batch_id, root))
+        .foreachBatch(merge)
     )
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -116,3 +116,22 @@ def test_weather_stream_merge_matches_batch_merge_whatever_the_arrival_order(spa
     assert [r.response_id for r in weather_streams.quarantined(spark, root).collect()] == [3]
     saved = weather_streams.save_current(spark, stored, root, "merged_stream_test", f"{scratch}/saved")
     assert rows_of(saved) == rows_of(current)
+
+
+def test_weather_merge_compacting_every_batch(spark, scratch):
+    from daybook.streaming import changelog
+
+    stored = spark.createDataFrame(STORED, DAILY_WEATHER)
+    answers = [
+        answer(response_id=i, location_id=1, fetched_at=100 * (3 - i), variables=[[float(i)] * 3] * 6)
+        for i in range(3)
+    ]
+    landing = f"{scratch}/landing"
+    for a in answers:
+        land(spark, [a], WEATHER_RESPONSES, landing)
+    root = f"{scratch}/merge"
+    weather_streams.start_merge(spark, landing, root, compact_every=1).awaitTermination()
+    everything = spark.createDataFrame(answers, WEATHER_RESPONSES)
+    current = weather_streams.current_table(spark, stored, root)
+    assert rows_of(current) == rows_of(loads.merge_daily_weather(stored, everything))
+    assert changelog.latest_snapshot(spark, f"{root}/changes") == 2
