@@ -7,7 +7,6 @@ features speak for content or boilerplate, and each label for the next. The best
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -30,7 +29,9 @@ CONTENT_SHARE = 0.5
 SAMPLE_DOCUMENTS = 2_000
 SAMPLE_LINES = 30
 
-_NOTICE = re.compile(r"cookie|copyright|©|all rights reserved|licen[sc]ed? |terms of|privacy|subscribe|https?://|www\.", re.IGNORECASE)
+# What notices and footers say, in lower case.
+NOTICES = ("cookie", "copyright", "©", "all rights reserved", "licensed ", "licenced ", "license", "terms of", "privacy", "subscribe")
+NOTICES += ("http://", "https://", "www.")
 REPORT = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, content_share double"
 
 
@@ -69,7 +70,7 @@ def line_features(line: str, words: list[str], repeated: bool) -> tuple[bool, ..
         line.rstrip()[-1] in ".!?:\"'»”",
         size > 12 * n,
         sum(map(line.count, "0123456789")) > 0.2 * size,
-        bool(_NOTICE.search(line)),
+        any(map(line.lower().__contains__, NOTICES)),
     )
 
 
