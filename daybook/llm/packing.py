@@ -42,17 +42,22 @@ class WordIds:
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
         self._tokenizer = Tokenizer.from_file(path)
-        self._ids: dict[bytes, bytes] = {}
+        self.size = self._tokenizer.get_vocab_size()
+        self.ids: dict[bytes, bytes] = {}
+
+    def learn(self, texts: list[list[bytes]]) -> None:
+        """Make ``ids`` hold every word of the texts, as little-endian unsigned 32-bit numbers."""
+        if len(self.ids) > WORDS_HELD:
+            self.ids.clear()
+        new = list(set().union(*texts) - self.ids.keys())
+        found = self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+        self.ids.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found, strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit numbers."""
+        """The ids of each text."""
         split = [text.encode().split() for text in texts]
-        if len(self._ids) > WORDS_HELD:
-            self._ids.clear()
-        new = list(set().union(*split) - self._ids.keys())
-        found = self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self._ids.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found, strict=True))
-        return [b"".join(map(self._ids.__getitem__, words)) for words in split]
+        self.learn(split)
+        return [b"".join(map(self.ids.__getitem__, words)) for words in split]
 
 
 def token_pieces(

@@ -61,7 +61,7 @@ class Transducer:
     def __init__(self, scores: dict[str, float]) -> None:
         self._scores = scores
         self._beginnings = {piece[:n] for piece in scores for n in range(1, len(piece))}
-        self._stays_apart = lru_cache(1_000_000)(self._merge_apart)
+        self._stays_apart = lru_cache(STATES_HELD)(self._merge_apart)
         self.reset()
 
     def reset(self) -> None:
@@ -89,7 +89,8 @@ class Transducer:
     def step(self, starts: tuple, character: str) -> tuple[_State, int]:
         """The state after one more character, and the tokens that this adds."""
         if len(self._states) > STATES_HELD:
-            self._states.clear()
+            self._states = {self.start.starts: self.start}
+            self.start.clear()  # lets go of all states behind it
         for suffix, before, tokens in starts:  # the longest suffix first
             last = suffix + character
             if (last in self._scores or not suffix) and self._stays_apart(before, last):
