@@ -15,9 +15,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from daybook.llm.common import checkpointed, whole_text
+from daybook.llm.word_ids import WordIds
 from daybook.sources.tables import read_table
 
 SEQUENCE_LENGTH = 2048
@@ -29,35 +29,6 @@ GROUPS_PER_MERGE = 16
 # most one can move into another group's; the others only offer room.
 HANDED_ON = 64
 NEARLY_FULL = 0.99
-# Distinct words whose ids a task remembers.
-WORDS_HELD = 400_000
-
-
-class WordIds:
-    """Token ids of texts by a tokenizer that never joins words across ASCII white space.
-
-    Words are encoded once and remembered, as most texts repeat them.
-    """
-
-    def __init__(self, path: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
-        self._tokenizer = Tokenizer.from_file(path)
-        self.size = self._tokenizer.get_vocab_size()
-        self.ids: dict[bytes, bytes] = {}
-
-    def learn(self, texts: list[list[bytes]]) -> None:
-        """Make ``ids`` hold every word of the texts, as little-endian unsigned 32-bit numbers."""
-        if len(self.ids) > WORDS_HELD:
-            self.ids.clear()
-        new = list(set().union(*texts) - self.ids.keys())
-        found = self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.ids.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found, strict=True))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text."""
-        split = [text.encode().split() for text in texts]
-        self.learn(split)
-        return [b"".join(map(self.ids.__getitem__, words)) for words in split]
 
 
 def token_pieces(
