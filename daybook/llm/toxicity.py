@@ -65,7 +65,7 @@ class _WordWeights(dict):
         return weight
 
 
-def fit(texts: list[str], toxic: list[int], steps: int = 400, rate: float = 0.1, shrink: float = 1e-3) -> SentenceModel:
+def fit(texts: list[str], toxic: list[int], steps: int = 250, rate: float = 0.1, shrink: float = 1e-3) -> SentenceModel:
     """Train sentence scores from the labels of whole texts by gradient steps on the noisy-or.
 
     Features no more frequent in toxic texts than chance explains keep the weight zero.
@@ -73,20 +73,20 @@ def fit(texts: list[str], toxic: list[int], steps: int = 400, rate: float = 0.1,
     y = np.array(toxic, float)
     if not 0 < y.sum() < len(y):
         return SentenceModel(-20.0 if not y.sum() else 0.0, {})
-    features = lru_cache(WORDS_HELD)(word_features)
-    counts, hits = Counter(), Counter()
-    for text, label in zip(texts, toxic, strict=True):
-        found = {f for part in _SENTENCE.findall(text) for word in part.split() for f in features(word)}
-        counts.update(found)
-        if label:
-            hits.update(found)
+    features = lru_cache(50_000)(word_features)
+
+    def of_text(text: str) -> set[str]:
+        return {f for part in _SENTENCE.findall(text) for word in part.split() for f in features(word)}
+
+    hits = Counter(f for text, label in zip(texts, toxic, strict=True) if label for f in of_text(text))
+    hits = {f: n for f, n in hits.items() if n > 2}  # fewer never exceed chance; most features go here
+    counts = Counter(f for text in texts for f in of_text(text) & hits.keys())
     share = y.mean()
-    index = {
-        f: i
-        for i, f in enumerate(
-            f for f, n in hits.items() if n - counts[f] * share > 2 + 3 * math.sqrt(counts[f] * share * (1 - share))
-        )
-    }
+
+    def by_chance(n: int) -> float:
+        return n * share + 2 + 3 * math.sqrt(n * share * (1 - share))
+
+    index = {f: i for i, f in enumerate(f for f, n in hits.items() if n > by_chance(counts[f]))}
     feature, sentence, document, plain = [], [], [], np.zeros(len(y))
     for d, text in enumerate(texts):
         for match in _SENTENCE.finditer(text):
