@@ -66,13 +66,12 @@ REPORTS = {
 }
 
 
-def read_ad_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """New ad statistics files in ``landing``, oldest first, ``max_files_per_trigger`` at a time."""
-    return (
-        spark.readStream.schema(AD_STATS)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landing)
-    )
+def read_ad_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """New ad statistics files in ``landing``: all that wait, or so many at a time, oldest first."""
+    reader = spark.readStream.schema(AD_STATS)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing)
 
 
 def start_report(
@@ -80,7 +79,7 @@ def start_report(
     report: str,
     landing: str,
     root: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
     state_partitions: int | None = None,
@@ -156,7 +155,7 @@ def run_until_caught_up(
     report: str,
     landing: str,
     root: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     state_partitions: int | None = None,
 ) -> DataFrame:
     """Processes every file in ``landing`` not yet processed, then returns the current report."""

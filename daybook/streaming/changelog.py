@@ -119,5 +119,6 @@ def compact(
     if latest is not None and latest >= through:
         return latest
     state = _state(spark, path, schema, keys, order, through)
-    state.write.mode("errorifexists").parquet(f"{path}/{SNAPSHOTS}/through={through}")
+    # What an interrupted compaction left at this place is incomplete, so it is written anew.
+    state.write.mode("overwrite").parquet(f"{path}/{SNAPSHOTS}/through={through}")
     return through

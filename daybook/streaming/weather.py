@@ -31,14 +31,13 @@ CHANGES = T.StructType(
 
 
 def read_response_stream(
-    spark: SparkSession, landing: str, max_files_per_trigger: int = 1
+    spark: SparkSession, landing: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """New answer files in ``landing``, oldest first."""
-    return (
-        spark.readStream.schema(WEATHER_RESPONSES)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landing)
-    )
+    """New answer files in ``landing``: all that wait, or so many at a time, oldest first."""
+    reader = spark.readStream.schema(WEATHER_RESPONSES)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing)
 
 
 def apply_batch(batch: DataFrame, batch_id: int, root: str) -> None:
@@ -56,14 +55,18 @@ def start_merge(
     spark: SparkSession,
     landing: str,
     root: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
     compact_every: int | None = None,
+    stored: DataFrame | None = None,
+    table: str | None = None,
 ) -> StreamingQuery:
     """Starts merging answers landing in ``landing``; checkpoint and changelogs go below ``root``.
 
     ``compact_every`` snapshots the merged rows every that many batches, keeping reads bounded.
+    With ``table``, every batch ends by replacing that table's content with ``stored`` and all
+    answers merged so far; a repeated batch gives the same content.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -77,6 +80,8 @@ def start_merge(
                 PROVENANCE,
                 through=batch_id,
             )
+        if table:
+            save_current(stored.sparkSession, stored, root, table, f"{root}/table")
 
     writer = (
         read_response_stream(spark, landing, max_files_per_trigger)
@@ -109,7 +114,7 @@ def save_current(
     """Writes the current merged table as the new content of ``table`` and returns it.
 
     Uses ``replace_table``: the content is staged, its row count checked, and only then is the
-    table pointed at it. The changelog can then start again from the saved table.
+    table pointed at it. The changelog stays the source of truth: it knows which answer each row came from.
     """
     return replace_table(spark, current_table(spark, stored, root), table, table_root)
 
@@ -135,9 +140,13 @@ def run_until_caught_up(
     stored: DataFrame,
     landing: str,
     root: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
+    table: str | None = None,
 ) -> DataFrame:
-    """Merges every answer in ``landing`` not yet merged, then returns the current table."""
-    query = start_merge(spark, landing, root, max_files_per_trigger, available_now=True)
+    """Merges every answer in ``landing`` not yet merged, then returns the current table.
+
+    With ``table``, that table is brought up to date after every batch, and is what is returned.
+    """
+    query = start_merge(spark, landing, root, max_files_per_trigger, stored=stored, table=table)
     query.awaitTermination()
-    return current_table(spark, stored, root)
+    return spark.table(table) if table else current_table(spark, stored, root)

@@ -1,5 +1,6 @@
 """Streams on hand-built files: they must end where the batch jobs end, across restarts."""
 
+import os
 import datetime as dt
 from decimal import Decimal
 
@@ -54,7 +55,7 @@ def test_ad_streams_resume_without_loss_or_double_count(spark, scratch):
     land(spark, batches[1], AD_STATS, landing)
     roots = {r: f"{scratch}/{r}" for r in ad_streams.REPORTS}
     for report, root in roots.items():
-        ad_streams.run_until_caught_up(spark, report, landing, root)
+        ad_streams.run_until_caught_up(spark, report, landing, root, max_files_per_trigger=1)
         assert ad_streams.compact_report(spark, report, root) == 1
         assert ad_streams.compact_report(spark, report, root) == 1
     # Stop, let more rows land (one late by months), and restart from the checkpoints.
@@ -86,7 +87,7 @@ def test_compacting_every_batch_keeps_the_report(spark, scratch):
     for i, rows in enumerate([FIRST, SECOND, THIRD]):
         land(spark, ad_rows(10 * i, rows), AD_STATS, landing)
     root = f"{scratch}/daily"
-    query = ad_streams.start_report(spark, "daily_totals", landing, root, compact_every=1)
+    query = ad_streams.start_report(spark, "daily_totals", landing, root, max_files_per_trigger=1, compact_every=1)
     query.awaitTermination()
     everything = spark.createDataFrame([r for i, b in enumerate([FIRST, SECOND, THIRD]) for r in ad_rows(10 * i, b)], AD_STATS)
     assert same(ad_streams.current_report(spark, "daily_totals", root), campaigns.campaign_daily_totals(everything, ordered=False))
@@ -130,8 +131,33 @@ def test_weather_merge_compacting_every_batch(spark, scratch):
     for a in answers:
         land(spark, [a], WEATHER_RESPONSES, landing)
     root = f"{scratch}/merge"
-    weather_streams.start_merge(spark, landing, root, compact_every=1).awaitTermination()
+    weather_streams.start_merge(spark, landing, root, 1, compact_every=1).awaitTermination()
     everything = spark.createDataFrame(answers, WEATHER_RESPONSES)
     current = weather_streams.current_table(spark, stored, root)
     assert rows_of(current) == rows_of(loads.merge_daily_weather(stored, everything))
     assert changelog.latest_snapshot(spark, f"{root}/changes") == 2
+
+
+def test_weather_merge_keeps_the_stored_table_current_between_batches(spark, scratch):
+    stored = spark.createDataFrame(STORED, DAILY_WEATHER)
+    newer = answer(response_id=2, location_id=1, fetched_at=500, variables=[[2.0, 2.0, 2.0]] * 6)
+    older = answer(response_id=1, location_id=1, fetched_at=100, variables=[[1.0, 1.0, 1.0]] * 6)
+    landing, root, table = f"{scratch}/landing", f"{scratch}/merge", "stream_target_test"
+    land(spark, [newer], WEATHER_RESPONSES, landing)
+    weather_streams.run_until_caught_up(spark, stored, landing, root, table=table)
+    expected = rows_of(loads.merge_daily_weather(stored, spark.createDataFrame([newer], WEATHER_RESPONSES)))
+    assert rows_of(spark.table(table)) == expected
+    land(spark, [older], WEATHER_RESPONSES, landing)
+    weather_streams.run_until_caught_up(spark, stored, landing, root, table=table)
+    assert rows_of(spark.table(table)) == expected
+
+
+def test_interrupted_compaction_is_done_again(spark, scratch):
+    stored = spark.createDataFrame(STORED, DAILY_WEATHER)
+    landing, root = f"{scratch}/landing", f"{scratch}/merge"
+    land(spark, [answer(response_id=1, location_id=1, fetched_at=1)], WEATHER_RESPONSES, landing)
+    weather_streams.run_until_caught_up(spark, stored, landing, root)
+    os.makedirs(f"{root}/changes/_snapshots/through=0")
+    open(f"{root}/changes/_snapshots/through=0/part-half.parquet", "w").close()
+    assert weather_streams.compact(spark, root) == 0
+    assert weather_streams.current_table(spark, stored, root).count() > 0
