@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.operators.relational import key_violations
-from daybook.plans import campaigns, loads, responses, weather
+from daybook.plans import campaigns, loads, responses, series, weather
 from daybook.session import run_dir
 from daybook.sources.tables import read_table
 
@@ -41,6 +41,10 @@ def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Campaign reports.
 
 
+def campaign_cost_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a campaign cost at least three times its usual daily cost."""
+    return campaigns.campaign_cost_spikes(_ads(spark, tables_dir))
+
 def campaign_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clicks and exact cost per (date, campaign_id), sorted by date then campaign."""
     return campaigns.campaign_daily_totals(_ads(spark, tables_dir))
@@ -188,6 +192,31 @@ def weather_period_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weather.weather_period_report(_weather(spark, tables_dir), AS_OF, TRAILING_MONTHS)
 
 
+def warm_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unbroken runs of warm days per location."""
+    return series.warm_spells(_weather(spark, tables_dir))
+
+
+def weather_report_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two-month weather report as of every stored day."""
+    return series.report_history(_weather(spark, tables_dir), TRAILING_MONTHS)
+
+
+def daily_weather_measure_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days without a real maximum temperature in each location's stored series."""
+    return series.measure_gaps(_weather(spark, tables_dir))
+
+
+def daily_weather_gap_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests that would refetch every incomplete stored day."""
+    return series.gap_requests(_weather(spark, tables_dir), build_trailing_requests(spark, tables_dir))
+
+
+def daily_weather_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the newest answers have moved from the stored table."""
+    return series.revisions(_weather(spark, tables_dir), _responses(spark, tables_dir))
+
+
 # Loads.
 
 

@@ -13,7 +13,7 @@ partial group limit ahead of the window's exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import local_day
@@ -160,6 +160,31 @@ def ad_arrival_lateness(ads: DataFrame, late_after_days: int = 1) -> DataFrame:
     )
 
 
+def campaign_cost_spikes(
+    ads: DataFrame, days: int = 28, least_known: int = 14, factor: int = 3
+) -> DataFrame:
+    """Days on which a campaign cost at least ``factor`` times its usual daily cost.
+
+    Usual is the mean over those of the ``days`` calendar days before that have a cost, of which
+    there must be ``least_known``. Totals are compared exactly, by products instead of a quotient.
+    A campaign's window holds one row per calendar day.
+    """
+    daily = campaign_daily_totals(ads.where(F.col("date").isNotNull()), ordered=False)
+    before = Window.partitionBy("campaign_id").orderBy(F.unix_date("date")).rangeBetween(-days, -1)
+    cost = F.col("total_cost")
+    return daily.select(
+        "date",
+        "campaign_id",
+        "total_cost",
+        F.count(cost).over(before).alias("days_before"),
+        F.sum(cost).over(before).cast("decimal(28,2)").alias("cost_before"),
+    ).where(
+        (F.col("days_before") >= least_known)
+        & (cost > 0)
+        & (cost * F.col("days_before").cast("decimal(5,0)") >= F.col("cost_before") * F.lit(factor))
+    )
+
+
 # Reference SQL (DuckDB dialect, table ad_stats) stating what each report returns.
 
 CAMPAIGN_DAILY_TOTALS_SQL = """
@@ -241,3 +266,12 @@ SELECT *, CASE WHEN total_clicks > 0
                THEN CAST(total_cost AS DOUBLE) / CAST(total_clicks AS DOUBLE) END AS cost_per_click
 FROM ({MONTHLY_CAMPAIGN_TOTALS_SQL}) AS t
 """
+
+CAMPAIGN_COST_SPIKES_SQL = f"""
+SELECT date, campaign_id, total_cost, days_before, CAST(cost_before AS DECIMAL(28,2)) AS cost_before
+FROM (SELECT date, campaign_id, total_cost, count(total_cost) OVER w AS days_before, sum(total_cost) OVER w AS cost_before
+      FROM ({CAMPAIGN_DAILY_TOTALS_SQL}) AS t WHERE date IS NOT NULL
+      WINDOW w AS (PARTITION BY campaign_id ORDER BY date
+                   RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING)) AS d
+WHERE days_before >= 14 AND total_cost > 0 AND total_cost * days_before >= 3 * cost_before
+"""

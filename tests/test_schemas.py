@@ -36,6 +36,12 @@ EXPECTED = {
     "monthly_weather_day_counts": "location_id bigint, year int, month int, days bigint, sunny_days bigint, warm_days bigint",
     "trailing_months_weather": W,
     "weather_period_report": "location_id bigint, sunny_days bigint, warm_days bigint, extreme_days string",
+    "campaign_cost_spikes": "date date, campaign_id bigint, total_cost decimal(28,2), days_before bigint, cost_before decimal(28,2)",
+    "warm_spells": "location_id bigint, start_date date, end_date date, days bigint, peak_temperature double",
+    "weather_report_history": "location_id bigint, as_of date, sunny_days bigint, warm_days bigint, extreme_days string",
+    "daily_weather_measure_gaps": "location_id bigint, date date, has_row boolean",
+    "daily_weather_gap_requests": "location_id bigint, latitude double, longitude double, start_date date, end_date date, daily array<string>, wind_speed_unit string, timezone string",
+    "daily_weather_revisions": "location_id bigint, measure string, compared bigint, changed bigint, lost bigint, gained bigint, mean_change double, largest_change double",
     "weather_run_and_report": "location_id bigint, sunny_days bigint, warm_days bigint, extreme_days string",
 }
 
