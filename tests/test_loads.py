@@ -122,6 +122,31 @@ def test_ingest_fetches_only_stale_requests(spark, scratch):
     assert loaded.count() == 3
     assert {r.weather_code for r in loaded.collect()} <= {0, 1, 2}
 
+    # A second run with the same folder reuses the fetched answer: its service never answers.
+    soon = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) + dt.timedelta(minutes=1)
+    again = spark.createDataFrame([request(11, soon, lat=61.0)], WEATHER_REQUESTS)
+    loaded = loads.ingest_daily_weather(spark, again, answers, name, scratch, transport=FlakyService(failures=99))
+    assert loaded.count() == 3
+    assert spark.read.parquet(f"{scratch}/fetched").count() == 1
+
+
+def test_count_mismatch_keeps_the_previous_content(spark, scratch, monkeypatch):
+    name = f"w_{uuid.uuid4().hex[:8]}"
+    loads.replace_table(spark, weather_table(spark, STORED[:2]), name, scratch)
+    point_at = loads._point_at
+    other = f"{scratch}/other"
+    weather_table(spark, STORED[:1]).write.parquet(other)
+    moved = []
+
+    def point_elsewhere_once(spark, table, location):
+        moved.append(location)
+        point_at(spark, table, other if len(moved) == 1 else location)
+
+    monkeypatch.setattr(loads, "_point_at", point_elsewhere_once)
+    with pytest.raises(loads.LoadError, match="holds 1 rows, expected 3"):
+        loads.replace_table(spark, weather_table(spark, STORED[:3]), name, scratch)
+    assert spark.table(name).count() == 2
+
 
 def test_clean_keys_have_no_violations_until_broken(spark):
     from daybook.operators.relational import key_violations
