@@ -28,6 +28,7 @@ from daybook.llm import (
     warc,
 )
 from daybook.llm.components import component_roots
+from daybook.llm.word_groups import WordGroups
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, bin string"
 
@@ -256,3 +257,11 @@ def test_base_score_and_held_out_words(documents, empty):
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), sum(w in counts for w in own), total)
         assert row.base_score == pytest.approx(base) and row.score < 0
     assert lm_scoring.score_documents(empty).count() == 0
+
+
+def test_frequent_and_other_words_share_one_whole():
+    pick = np.random.default_rng(3)
+    texts_ = [pick.choice([0, 1, 2, -1], 400, p=[0.4, 0.2, 0.1, 0.3]) for _ in range(200)]
+    groups = WordGroups(texts_, np.array([0.4, 0.2, 0.1]))
+    after = np.exp([groups.log_shares(np.array([0, -1, 1, word]))[-1] for word in (0, 1, 2, -1)])
+    assert after.sum() == pytest.approx(1) and after[-1] == pytest.approx(0.3, abs=0.05)
