@@ -265,3 +265,18 @@ def test_frequent_and_other_words_share_one_whole():
     groups = WordGroups(texts_, np.array([0.4, 0.2, 0.1]))
     after = np.exp([groups.log_shares(np.array([0, -1, 1, word]))[-1] for word in (0, 1, 2, -1)])
     assert after.sum() == pytest.approx(1) and after[-1] == pytest.approx(0.3, abs=0.05)
+
+
+def test_language_model_learns_from_all_of_every_text(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "TASK_WINDOWS", 500)
+    # A made-up corpus whose second language stands only at the end of long texts.
+    rows = [(i, "tan rek lom " * 3000 + "zurg wib " * 2000) for i in range(12)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    counts = lm_scoring.count_words(documents)
+    frequent = {bytes(r.word): r.n for r in counts.collect()}
+    model = lm_scoring.train(documents, path, counts, frequent, sum(frequent.values()))
+    ids = Tokenizer.from_file(path).encode("zurg wib", add_special_tokens=False).ids
+    assert len(set(model.symbols.symbol[ids])) == len(set(ids)) and model.symbols.symbol[ids].max() < 112
+    ((by_subwords, _),) = model.word_logs(lm_scoring.WordIds(path), [lm_scoring.text_words("zurg wib " * 50)])
+    assert by_subwords[20:-1].mean() > np.log(0.25)
