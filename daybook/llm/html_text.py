@@ -36,6 +36,9 @@ SIDE_NAMES = frozenset(
     " notification pager pagination popup promo promoted promotion recommended related replies reply search share sharing"
     " sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# What holds articles other than the page's own.
+OTHERS_TAGS = frozenset("aside dialog footer menu nav".split())
+OTHERS_NAMES = frozenset("comment comments disqus promoted recommended related replies reply sponsored".split())
 
 _MARKUP = re.compile(
     rf"<!--.*?(?:--!?>|\Z)|<({'|'.join(SKIPPED)})\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -48,11 +51,24 @@ _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 OPEN, ARTICLE, SIDE = 0, 1, 2
 
 
+@dataclass(eq=False)
+class Element:
+    """An open or closed block element; ``holds`` tells whether the page's article is in it."""
+
+    tag: str
+    attributes: str = ""
+    parent: Element | None = None
+    others: bool = False
+    holds: bool = False
+    place: int = OPEN
+
+
 @dataclass
 class Block:
     """Text between two block borders: where it stands, its words, and how many of them are links."""
 
-    place: int
+    element: Element
+    place: int = OPEN
     text: str = ""
     words: int = 0
     linked: int = 0
@@ -74,7 +90,8 @@ LABELLED_PAGES = (
 
 def text_blocks(html: str) -> list[Block]:
     """The page's blocks that have text, in page order."""
-    blocks, open_tags, links = [Block(OPEN)], [("", OPEN)], 0
+    root = Element("")
+    blocks, open_tags, elements, links = [Block(root)], [root], [], 0
 
     def add(text: str) -> None:
         if text:
@@ -94,28 +111,35 @@ def text_blocks(html: str) -> list[Block]:
             add(" ")
         elif tag in BLOCK_TAGS:
             if closing:
-                if any(name == tag for name, _ in open_tags):
-                    while open_tags.pop()[0] != tag:
+                if any(element.tag == tag for element in open_tags):
+                    while open_tags.pop().tag != tag:
                         pass
             else:
-                if open_tags[-1][0] == "p" or open_tags[-1][0] == tag in ("li", "dt", "dd", "td", "th", "tr"):
+                if open_tags[-1].tag == "p" or open_tags[-1].tag == tag in ("li", "dt", "dd", "td", "th", "tr"):
                     open_tags.pop()
                 if tag not in NOT_CLOSED:
-                    open_tags.append((tag, _place(tag, attributes, open_tags[-1][1])))
+                    around = open_tags[-1]
+                    element = Element(tag, attributes, around, around.others or _has_others(tag, attributes))
+                    elements.append(element)
+                    open_tags.append(element)
+                    if tag in ("article", "main") and not element.others:
+                        while around and not around.holds:
+                            around.holds, around = True, around.parent
             links = 0
-            blocks.append(Block(open_tags[-1][1]))
+            blocks.append(Block(open_tags[-1]))
     add(html[at:])
+    for element in elements:  # each after the one around it
+        element.place = _place(element.tag, element.attributes, element.parent.place, element.holds)
     for block in blocks:
+        block.place = block.element.place
         words = unescape("".join(block.parts)).split()
         block.text, block.words = " ".join(words), len(words)
     return [b for b in blocks if b.words]
 
 
 @lru_cache(10_000)
-def _place(tag: str, attributes: str, around: int) -> int:
-    """Where an element's text stands: in the article, beside it, or not known."""
-    if around == SIDE or tag in ("body", "html"):
-        return around
+def _marks(attributes: str) -> tuple[frozenset[str], frozenset[str], bool]:
+    """The words of an element's class and id, its roles, and whether it is hidden."""
     names, roles, hidden = set(), set(), False
     for key, value in _ATTRIBUTE.findall(attributes):
         key, value = key.lower(), value.strip("\"'")
@@ -125,10 +149,33 @@ def _place(tag: str, attributes: str, around: int) -> int:
             roles.update(value.lower().split())
         else:
             hidden |= key == "hidden" or "display:none" in value.replace(" ", "").lower()
+    return frozenset(names), frozenset(roles), hidden
+
+
+@lru_cache(10_000)
+def _has_others(tag: str, attributes: str) -> bool:
+    """Whether articles in this element aren't the page's own."""
+    if tag in ("body", "html", "main"):
+        return False
+    names, roles, hidden = _marks(attributes)
+    return hidden or tag in OTHERS_TAGS or "complementary" in roles or bool(names & OTHERS_NAMES)
+
+
+@lru_cache(10_000)
+def _place(tag: str, attributes: str, around: int, holds: bool) -> int:
+    """Where an element's text stands: in the article, beside it, or not known.
+
+    What holds the page's article is no surroundings, whatever its name.
+    """
+    if around == SIDE or tag in ("body", "html"):
+        return around
+    names, roles, hidden = _marks(attributes)
     side_names, side_tag = names & SIDE_NAMES, tag in SIDE_TAGS
     if around == ARTICLE:  # an article's own header holds its title
         side_names, side_tag = side_names - {"header"}, side_tag and tag != "header"
-    if hidden or side_tag or roles & SIDE_ROLES or side_names and not (tag == "main"):
+    if tag == "article":  # its other names tell of the page's layout
+        side_names = side_names & OTHERS_NAMES
+    if not holds and (hidden or side_tag or roles & SIDE_ROLES or side_names and not (tag == "main")):
         return SIDE
     return ARTICLE if tag in ("article", "main") or "main" in roles else around
 

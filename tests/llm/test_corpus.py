@@ -210,6 +210,15 @@ def test_main_text_of_a_page(spark):
     ]
 
 
+@pytest.mark.parametrize("wrapper", ['div class="has-sidebar"', "form", 'div id="header-nav"'])
+@pytest.mark.parametrize("article", ["article", "main", 'article class="no-sidebar"'])
+def test_names_around_an_article_do_not_hide_it(wrapper, article):
+    page = f"""<body><{wrapper}><nav><a href=/>Home</a></nav><p>{"It opens here. " * 9}</p><{article}><p>{"Words of the article. " * 9}</p></{article.split()[0]}>
+    <div class="comments"><article><p>{"I like this one. " * 9}</p></article></div><aside><article><p>Read also this.</p></article></aside>
+    </{wrapper.split()[0]}></body>"""
+    assert html_text.main_text(page, html_text.trained_tree()) == ("It opens here. " * 9 + "Words of the article. " * 9).strip()
+
+
 def test_toxicity_is_learned_from_whole_texts():
     pick = random.Random(8)
     clean = texts(600, seed=9)[:600]
