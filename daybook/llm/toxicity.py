@@ -2,7 +2,8 @@
 
 Only whole documents are labelled. A document is toxic if any of its sentences is, so sentence
 scores are combined by noisy-or and trained through it from the documents' labels. The sentence
-scores then tell where the offence is.
+scores then tell where the offence is. Sentences without any telling word don't count, so a text
+isn't toxic for its length.
 """
 
 from __future__ import annotations
@@ -23,9 +24,8 @@ from daybook.llm.common import whole_text
 from daybook.sources.tables import read_table
 
 THRESHOLD = 0.7
-# Bounds of the training sample: labelled documents, and their length in characters.
+# Bound of the training sample: labelled documents, each read whole.
 SAMPLE_DOCUMENTS = 12_000
-SAMPLE_CHARACTERS = 20_000
 # Words share features by these prefix lengths, so inflected forms are known by their stem.
 PREFIXES = (3, 4, 5, 6, 7, 8)
 # Score from which a sentence counts as offending.
@@ -68,7 +68,8 @@ class _WordWeights(dict):
 def fit(texts: list[str], toxic: list[int], steps: int = 250, rate: float = 0.1, shrink: float = 1e-3) -> SentenceModel:
     """Train sentence scores from the labels of whole texts by gradient steps on the noisy-or.
 
-    Features no more frequent in toxic texts than chance explains keep the weight zero.
+    Features no more frequent in toxic texts than chance explains keep the weight zero. Sentences
+    without any other feature explain no toxic text; those of clean texts hold the base down.
     """
     y = np.array(toxic, float)
     if not 0 < y.sum() < len(y):
@@ -95,7 +96,7 @@ def fit(texts: list[str], toxic: list[int], steps: int = 250, rate: float = 0.1,
                 sentence += [len(document)] * len(own)
                 document.append(d)
             else:
-                plain[d] += 1
+                plain[d] += not toxic[d]
     feature, sentence, document = (np.array(x, np.int64) for x in (feature, sentence, document))
     parameters = np.r_[np.zeros(len(index)), -6.0]
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
@@ -103,7 +104,7 @@ def fit(texts: list[str], toxic: list[int], steps: int = 250, rate: float = 0.1,
         weights, base = parameters[:-1], parameters[-1]
         logit = base + np.bincount(sentence, weights[feature], len(document))
         p, p0 = 1 / (1 + np.exp(-logit)), 1 / (1 + np.exp(-base))
-        clean = np.bincount(document, np.logaddexp(0, logit), len(y)) + plain * np.logaddexp(0, base)  # -log P(clean)
+        clean = np.bincount(document, np.logaddexp(0, logit), len(y))  # -log P(clean)
         pull = np.where(y == 1, 1 / np.maximum(np.expm1(np.minimum(clean, 500)), 1e-9), -1.0)  # by noisy-or
         slope = pull[document] * p
         gradient = np.r_[np.bincount(feature, slope[sentence], len(index)), slope.sum() + (pull * plain).sum() * p0]
@@ -115,7 +116,7 @@ def fit(texts: list[str], toxic: list[int], steps: int = 250, rate: float = 0.1,
 
 def score_column(model: SentenceModel) -> Column:
     """A struct of the text's ``score`` and its ``offending`` sentences with place and score."""
-    base, p_plain = model.base, np.logaddexp(0, model.base)
+    base = model.base
 
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         weight = _WordWeights(model)
@@ -126,7 +127,6 @@ def score_column(model: SentenceModel) -> Column:
                 for match in _SENTENCE.finditer(text):
                     evidence = sum(map(weight.__getitem__, match[0].split()))
                     if evidence == 0.0:
-                        clean += p_plain
                         continue
                     logit = base + evidence
                     clean += logit + math.log1p(math.exp(-logit)) if logit > 0 else math.log1p(math.exp(logit))
@@ -142,13 +142,13 @@ def score_column(model: SentenceModel) -> Column:
 def train(documents: DataFrame, labels: DataFrame) -> SentenceModel:
     """A model from the labelled documents outside the held-out third.
 
-    Learns from a sample of at most ``SAMPLE_DOCUMENTS``, drawn by a hash of the id, whose texts
-    have at most ``SAMPLE_CHARACTERS``. Without labels of both kinds all scores are alike.
+    Learns from a sample of at most ``SAMPLE_DOCUMENTS``, drawn by a hash of the id. Without labels
+    of both kinds all scores are 0.
     """
     learning = labels.where(~held_out() & F.col("toxic").isNotNull()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    short = documents.where(F.char_length("text") <= SAMPLE_CHARACTERS).select("doc_id", "text")
+    texts = documents.where(F.col("text").isNotNull()).select("doc_id", "text")
     chosen = learning.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
-    sample = short.join(F.broadcast(chosen), "doc_id").orderBy("doc_id").toPandas()
+    sample = texts.join(F.broadcast(chosen), "doc_id").orderBy("doc_id").toPandas()
     return fit(sample["text"].tolist(), sample["toxic"].tolist())
 
 

@@ -230,6 +230,15 @@ def test_toxicity_is_learned_from_whole_texts():
     assert held_out == [bool(m) for m in marks[400:]]
 
 
+def test_long_clean_texts_are_not_toxic(spark):
+    clean = texts(600, seed=9)[:600]
+    marks = [i % 5 == 0 for i in range(600)]
+    model = toxicity.fit([t + " Some zurgs here." * m for t, m in zip(clean, marks, strict=True)], marks)
+    long = " ".join((clean * 17)[:10_000])
+    rows = spark.createDataFrame([(long,), (long + " Some zurgs here.",)], "text string").select(toxicity.score_column(model)["score"]).collect()
+    assert rows[0][0] < toxicity.THRESHOLD <= rows[1][0]
+
+
 def test_toxicity_scores_cover_all_rows(documents, empty, labels):
     rows = toxicity.score_documents(documents, labels).collect()
     assert len(rows) == documents.count() and all(0 <= r.score <= 1 for r in rows)
