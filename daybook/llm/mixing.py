@@ -2,7 +2,8 @@
 
 Every document first gets the whole copies its source's target allows for certain. What is left is
 sampled without replacement: documents are ranked by random odds divided by their inclusion odds,
-and the lowest ranks are taken until the source's words are used up.
+and the lowest ranks are taken until the source's words are used up. Inclusion odds are equal within
+a source unless documents have a preference.
 """
 
 from __future__ import annotations
@@ -52,15 +53,25 @@ def pareto_rank(uniform: Column, inclusion: Column) -> Column:
     return F.when(inclusion <= 0, 1.0).when(inclusion >= 1, 0.0).otherwise(odds / (1 + odds))
 
 
+def text_key() -> Column:
+    """What tells documents without a doc_id apart; null for all others."""
+    return F.when(F.col("doc_id").isNull(), F.xxhash64(whole_text()))
+
+
+def document_sizes(documents: DataFrame) -> DataFrame:
+    """doc_id, text_key, source and size in words of each document, stored."""
+    return checkpointed(documents.select("doc_id", text_key().alias("text_key"), "source", word_count(whole_text()).alias("size")))
+
+
 def take_copies(sized: DataFrame, targets: DataFrame, most: float = MOST_REPEATS, seed: int = SEED) -> DataFrame:
     """``sized`` with source_size, target and ``copies``: how often the mix takes each row.
 
-    ``sized`` has doc_id, source, size and, optionally, ``preference`` (positive, 1 on average),
+    ``sized`` has doc_id, text_key, source, size and, optionally, ``preference`` (positive, 1 on average),
     which scales a document's odds. The cut is the rank at which the words taken come nearest to
-    the target. Draws depend on doc_id and seed alone, so reruns agree.
+    the target. Draws depend on doc_id, or else the text, and seed alone, so reruns agree.
     """
     preference = F.col("preference") if "preference" in sized.columns else F.lit(1.0)
-    uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed), "text_key"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     facts = targets.withColumnsRenamed({"source": "_source"})
     rows = sized.join(F.broadcast(facts) if _few(targets) else facts, F.col("source").eqNullSafe(F.col("_source")))
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -85,7 +96,7 @@ def take_copies(sized: DataFrame, targets: DataFrame, most: float = MOST_REPEATS
     )
     placed = ranked.join(F.broadcast(cut) if _few(targets) else cut, F.col("source").eqNullSafe(F.col("_cut_source")), "left")
     near = placed.where(F.col("_range") == F.col("_cut._range"))
-    order = Window.partitionBy("source").orderBy("_rank", "doc_id")
+    order = Window.partitionBy("source").orderBy("_rank", "doc_id", "text_key")
     taken = F.col("_cut._before") + F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     # A row that crosses the target is taken if that ends nearer to it than stopping before.
     near = near.withColumn("_extra", (taken - F.col("size") / 2.0 <= F.col("_wanted")).cast("int"))
@@ -108,16 +119,20 @@ def mix(documents: DataFrame) -> DataFrame:
     Sizes are numbers of words; null texts have none. A null source is a source of its own. Rows
     without words take nothing, and an empty table gives no rows.
     """
-    sized = checkpointed(documents.select("doc_id", "source", word_count(whole_text()).alias("size")))
+    sized = document_sizes(documents)
     mixed = take_copies(sized, checkpointed(source_targets(sized)))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 
 def mixed_documents(documents: DataFrame) -> DataFrame:
-    """``documents`` as the mix takes them: each row as many times as it has copies."""
-    sized = checkpointed(documents.select("doc_id", "source", word_count(whole_text()).alias("size")))
-    copies = take_copies(sized, checkpointed(source_targets(sized))).groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    taken = documents.join(copies.where("_copies > 0"), "doc_id")
+    """``documents`` as the mix takes them: each row as many times as it has copies.
+
+    Rows without a doc_id are told apart by their text.
+    """
+    sized = document_sizes(documents)
+    copies = take_copies(sized, checkpointed(source_targets(sized))).groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(F.max("copies").alias("_copies"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & text_key().eqNullSafe(F.col("_key"))
+    taken = documents.join(copies.where("_copies > 0"), same)
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(documents.columns)
 
 
