@@ -25,9 +25,10 @@ SYMBOLS = "#*$%&|<>"
 WINDOW = 3
 # Share of a text's words that must stand in content lines.
 CONTENT_SHARE = 0.5
-# Bounds of the training sample: labelled documents, and the lines of each.
+# Bound of the training sample: labelled documents, each read whole.
 SAMPLE_DOCUMENTS = 2_000
-SAMPLE_LINES = 30
+# Training takes long texts as stretches of so many lines, which all carry the text's label.
+STRETCH_LINES = 30
 
 # What notices and footers say, in lower case.
 NOTICES = ("cookie", "copyright", "©", "all rights reserved", "licensed ", "licenced ", "license", "terms of", "privacy", "subscribe")
@@ -152,15 +153,19 @@ def described_lines(text: str) -> tuple[list[tuple[bool, ...]], list[int], int]:
     return features, sizes, repeats
 
 
+def stretches(text: str) -> list[np.ndarray]:
+    """The features of all lines that have words, in stretches for training."""
+    lines = described_lines(text)[0]
+    return [np.array(lines[at : at + STRETCH_LINES], float) for at in range(0, len(lines), STRETCH_LINES)]
+
+
 def train(documents: DataFrame, labels: DataFrame) -> LineModel:
     """A line model from the quality labels of a sample of documents, drawn by a hash of the id."""
     known = labels.where(F.col("quality").isNotNull()).select("doc_id", F.col("quality").cast("int").alias("quality"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
-    lines = F.slice(F.split("text", "\n"), 1, SAMPLE_LINES)
-    starts = documents.select("doc_id", F.array_join(F.transform(lines, lambda line: F.substring(line, 1, 2000)), "\n").alias("text"))
-    sample = starts.join(F.broadcast(chosen), "doc_id").orderBy("doc_id").toPandas()
-    found = [(described_lines(t)[0], q) for t, q in zip(sample["text"], sample["quality"], strict=True) if t]
-    return fit([np.array(f, float) for f, _ in found if f], [q for f, q in found if f])
+    sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id").toPandas()
+    found = [(part, q) for t, q in zip(sample["text"], sample["quality"], strict=True) if t for part in stretches(t)]
+    return fit([part for part, _ in found], [q for _, q in found])
 
 
 def report_column(model: LineModel) -> Column:
