@@ -34,7 +34,7 @@ WITH RECURSIVE climb (node, copy, leaves, siblings, subroot, root) AS (
   SELECT
     n.parent,
     c.copy,
-    transform(c.leaves, l -> named_struct('doc_id', l.doc_id, 'leaf', l.leaf, 'own', l.own, 'folded',
+    transform(c.leaves, l -> named_struct('doc_id', l.doc_id, 'leaf', l.leaf, 'folded',
       CASE WHEN n.parent IS NULL THEN l.folded ELSE sha2(concat(n.before, l.folded, n.after), 256) END)),
     concat(c.siblings, n.before, n.after),
     CASE WHEN n.is_subroot THEN n.digest ELSE c.subroot END,
@@ -139,10 +139,9 @@ def _runs(leaves: DataFrame) -> DataFrame:
     text = F.array_join(F.col("members")["leaf"], "")
 
     def climber(member: Column) -> Column:
-        others = F.filter("members", lambda m: m["number"] != member["number"])
         now = F.transform("members", lambda m: F.when(m["number"] == member["number"], member["now"]).otherwise(m["leaf"]))
         folded = F.when(alone, member["now"]).otherwise(F.sha2(F.array_join(now, ""), 256))
-        return F.struct(member["doc_id"].alias("doc_id"), member["leaf"].alias("leaf"), F.array_join(others["leaf"], "").alias("own"), folded.alias("folded"))
+        return F.struct(member["doc_id"].alias("doc_id"), member["leaf"].alias("leaf"), folded.alias("folded"))
 
     return runs.select(
         "family",
@@ -184,13 +183,14 @@ def verify_documents(documents: DataFrame, present: Column) -> DataFrame:
         climbed = checkpointed(spark.sql(CLIMB, runs=runs.withColumn("copy", copy("first")), nodes=nodes))
     finally:
         spark.conf.set(limit, before)
-    proofs = climbed.select("siblings", "subroot", "root", F.explode("leaves").alias("l"))
+    proofs = climbed.select("siblings", "subroot", "root", "leaves", F.posexplode("leaves").alias("at", "l"))
+    own = F.concat(F.slice("leaves", F.lit(1), F.col("at")), F.slice("leaves", F.col("at") + 2, F.lit(WIDTH)))["leaf"]
     return proofs.select(
         "l.doc_id",
         "l.leaf",
         "subroot",
         "root",
-        F.sha2(F.concat("l.own", "siblings"), 256).alias("proof_sha256"),
+        F.sha2(F.concat(F.array_join(own, ""), "siblings"), 256).alias("proof_sha256"),
         F.col("l.folded").alias("folded_root"),
         (F.col("l.folded") == F.col("root")).alias("verified"),
     )

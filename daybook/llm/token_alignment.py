@@ -1,26 +1,26 @@
 """Alignment of two tokenizers over a corpus: which of their tokens stand for the same bytes.
 
-Places where tokens of both end cut a text into groups. No token of either crosses a single space
-between two words, so each distinct word is tokenized and aligned once. A stretch of a long text is a
+Places where tokens of both end cut a text into groups. A single space between two words always
+begins a group, because no token of either vocabulary crosses it. A stretch of a long text is a
 fragment: an open beginning, closed groups and an open end. Joining neighbouring fragments is
 associative, so tasks align the chunks of a long text and a tree of joins makes it whole.
 """
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import re
-from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from daybook.llm.common import checkpointed, whole_text, with_group_facts
 from daybook.session import run_dir
@@ -32,9 +32,8 @@ CHUNK_CHARACTERS = 1 << 16
 JOINED = 8
 # Documents whose pairs are looked up together.
 BLOCK_DOCUMENTS = 500
-# Distinct words a task remembers, and how long these may be.
-WORDS_HELD = 150_000
-LONGEST_HELD = 40
+# How the byte-level vocabulary splits a text before it merges bytes.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 _BYTE = re.compile("<0x([0-9A-F]{2})>")
@@ -65,80 +64,48 @@ def _summed(pairs: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return pairs[first], np.add.reduceat(times[order], first)
 
 
-def group_tokens(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int]) -> Iterator[tuple[list[int], list[int]]]:
-    """The tokens between places where both tokenizers' tokens end, given their sizes in bytes."""
-    i = j = a_from = b_from = a_end = b_end = 0
-    while i < len(a) or j < len(b):
-        if a_end <= b_end and i < len(a):
-            a_end += a_sizes[i]
-            i += 1
-        else:
-            b_end += b_sizes[j]
-            j += 1
-        if a_end == b_end:
-            yield a[a_from:i], b[b_from:j]
-            a_from, b_from = i, j
+def _strings(count: int, end: str) -> np.ndarray:
+    return np.array([f"{i}{end}" for i in range(count)], object)
 
 
 class Aligner:
-    """Aligns a byte-level tokenizer (a) with a sentencepiece model (b), both read without special tokens."""
+    """Aligns a byte-level vocabulary given as ranks (a) with a sentencepiece model (b)."""
 
     def __init__(self, a_path: str, b_path: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
-        self._a = Tokenizer.from_file(a_path)
-        self._a.encode_special_tokens = True
+        with open(a_path, "rb") as file:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+        self._a = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._b = SentencePieceProcessor(model_file=b_path)
-        printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
-        others = (b for b in range(256) if b not in printable)
-        signs = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-        self._a_bytes = {i: bytes(signs.get(c, 0) for c in token) for token, i in self._a.get_vocab().items()}
         pieces = map(self._b.id_to_piece, range(self._b.vocab_size()))
         self._b_bytes = [bytes([int(m[1], 16)]) if (m := _BYTE.fullmatch(p)) else p.replace("▁", " ").encode() for p in pieces]
-        self._held: dict[str, tuple[str, bytes, bytes, bytes]] = {}
-
-    def _word(self, word: str, a: list[int], b: list[int]) -> tuple[str, bytes, bytes, bytes]:
-        """Text, sizes, pairs and times of one word's groups; no sizes if tokens don't spell it."""
-        a_bytes, b_bytes = [self._a_bytes[i] for i in a], [self._b_bytes[i] for i in b]
-        if not b"".join(a_bytes) == b"".join(b_bytes) == b" " + word.encode():
-            return "", b"", b"", b""
-        groups = list(group_tokens(a, b, list(map(len, a_bytes)), list(map(len, b_bytes))))
-        links: Counter[int] = Counter()
-        for own, other in groups:
-            if len(own) == len(other) == 1:
-                links[own[0] << 32 | other[0]] += 1
-            else:
-                others = Counter(other).items()
-                for i, m in Counter(own).items():
-                    for j, n in others:
-                        links[i << 32 | j] += m * n
-        text = ";".join(f"{','.join(map(str, own))}|{','.join(map(str, other))}" for own, other in groups)
-        sizes = np.array([len(a), len(b), len(groups)], np.int64)
-        return text, sizes.tobytes(), np.array([*links], np.int64).tobytes(), np.array([*links.values()], np.int64).tobytes()
-
-    def align(self, words: list[str]) -> Groups:
-        """The groups of words that stood between single spaces."""
-        counts = Counter(words)
-        if new := [word for word in counts if word not in self._held]:
-            if len(self._held) > WORDS_HELD:
-                self._held.clear()
-                new = list(counts)
-            tokens = self._a.encode_batch([" " + word for word in new], add_special_tokens=False)
-            for word, a, b in zip(new, tokens, self._b.encode(new, num_threads=1), strict=True):
-                self._held[word] = self._word(word, a.ids, b)
-        found = [self._held[word] for word in counts]
-        whole = all(sizes for _, sizes, _, _ in found)
-        text = ";".join([self._held[word][0] for word in words]) if whole else ""
-        for word in new:
-            if len(word) > LONGEST_HELD:
-                del self._held[word]
-        if not whole:
+        self._a_sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self._a_sizes[list(ranks.values())] = [len(token) for token in ranks]
+        self._b_sizes = np.array([len(token) for token in self._b_bytes])
+        self._a_names = _strings(len(self._a_sizes), ","), _strings(len(self._a_sizes), "|")
+        self._b_names = _strings(len(self._b_sizes), ","), _strings(len(self._b_sizes), ";")
+
+    def align(self, text: str) -> Groups:
+        """The groups of a text that stands between single spaces, or is whole."""
+        b = np.array(self._b.encode(text), np.int64)
+        if b"".join([self._b_bytes[i] for i in b]) != b" " + text.encode():
             return Groups(sizes=None)
-        of_word = np.fromiter(counts.values(), np.int64, len(counts))
-        sizes = np.frombuffer(b"".join([s for _, s, _, _ in found]), np.int64).reshape(-1, 3)
-        pairs = np.frombuffer(b"".join([p for _, _, p, _ in found]), np.int64)
-        times = np.frombuffer(b"".join([t for _, _, _, t in found]), np.int64)
-        times = times * np.repeat(of_word, [len(p) // 8 for _, _, p, _ in found])
-        return Groups(text, of_word @ sizes, *_summed(pairs, times))
+        a = np.array(self._a.encode_ordinary(" " + text), np.int64)  # these always spell the text
+        a_ends, b_ends = np.cumsum(self._a_sizes[a]), np.cumsum(self._b_sizes[b])
+        shared = a_ends[b_ends[np.searchsorted(b_ends, a_ends)] == a_ends]
+        a_group, b_group = np.searchsorted(shared, a_ends), np.searchsorted(shared, b_ends)
+        a_upto, b_upto = np.searchsorted(a_ends, shared) + 1, np.searchsorted(b_ends, shared) + 1
+        b_from = np.append(0, b_upto[:-1])
+        # Each token of a meets all tokens of b in its group.
+        meets = (b_upto - b_from)[a_group]
+        met = np.arange(meets.sum()) - np.repeat(np.cumsum(meets) - meets - b_from[a_group], meets)
+        pairs, times = np.unique(np.repeat(a, meets) << 32 | b[met], return_counts=True)
+        # In a group's text the tokens of a come first.
+        names = np.empty(len(a) + len(b), object)
+        last = np.arange(len(a)) + 1 == a_upto[a_group]
+        names[np.arange(len(a)) + b_from[a_group]] = np.where(last, self._a_names[1][a], self._a_names[0][a])
+        last = np.arange(len(b)) + 1 == b_upto[b_group]
+        names[np.arange(len(b)) + a_upto[b_group]] = np.where(last, self._b_names[1][b], self._b_names[0][b])
+        return Groups("".join(names.tolist())[:-1], np.array([len(a), len(b), len(shared)]), pairs, times)
 
 
 def _joined_groups(parts: list[Groups]) -> Groups:
@@ -159,8 +126,14 @@ class Fragment:
 
 
 def fragment(aligner: Aligner, text: str) -> Fragment:
-    words = _BETWEEN_WORDS.split(text)
-    return Fragment(words[0], aligner.align(words[1:-1]), words[-1]) if len(words) > 1 else Fragment(text)
+    first = _BETWEEN_WORDS.search(text)
+    if not first:
+        return Fragment(text)
+    last = text.rfind(" ")
+    while not _BETWEEN_WORDS.match(text, last):
+        last = text.rfind(" ", 0, last)
+    groups = aligner.align(text[first.end() : last]) if last > first.start() else Groups()
+    return Fragment(text[: first.start()], groups, text[last + 1 :])
 
 
 def join_fragments(aligner: Aligner, first: Fragment, then: Fragment) -> Fragment:
@@ -169,16 +142,13 @@ def join_fragments(aligner: Aligner, first: Fragment, then: Fragment) -> Fragmen
         return Fragment(first.head + then.head, then.groups, then.tail)
     if then.tail is None:
         return Fragment(first.head, first.groups, first.tail + then.head)
-    middle = aligner.align(_BETWEEN_WORDS.split(first.tail + then.head))
-    return Fragment(first.head, _joined_groups([first.groups, middle, then.groups]), then.tail)
+    return Fragment(first.head, _joined_groups([first.groups, aligner.align(first.tail + then.head), then.groups]), then.tail)
 
 
 def close(aligner: Aligner, whole: Fragment) -> Groups:
-    """The groups of a whole text."""
-    if not whole.head:
-        return Groups()
-    parts = [aligner.align(_BETWEEN_WORDS.split(text)) for text in (whole.head, whole.tail or "") if text]
-    return _joined_groups([parts[0], whole.groups, *parts[1:]])
+    """The groups of a whole text that isn't empty."""
+    tail = [] if whole.tail is None else [aligner.align(whole.tail)]
+    return _joined_groups([aligner.align(whole.head), whole.groups, *tail])
 
 
 def _report(doc_id: int | None, groups: Groups) -> tuple:
@@ -246,7 +216,7 @@ def align_documents(documents: DataFrame, a_path: str | None = None, b_path: str
     Null and empty texts, and those that the tokens of either tokenizer don't spell, have no tokens.
     """
     folder = os.environ.get("TOKENIZER_DIR", "")
-    paths = a_path or os.path.join(folder, "byte_bpe_50k.json"), b_path or os.path.join(folder, "piece_bpe_32k.model")
+    paths = a_path or os.path.join(folder, "byte_bpe_50k.tiktoken"), b_path or os.path.join(folder, "piece_bpe_32k.model")
 
     def aligner() -> Aligner:
         return _shared_aligner(*paths)
@@ -255,7 +225,7 @@ def align_documents(documents: DataFrame, a_path: str | None = None, b_path: str
         own = aligner()
         for frame in frames:
             texts = zip(frame["doc_id"], frame["text"], strict=True)
-            yield _frame([_report(i, own.align(_BETWEEN_WORDS.split(t)) if t else Groups()) for i, t in texts], ALIGNED)
+            yield _frame([_report(i, own.align(t) if t else Groups()) for i, t in texts], ALIGNED)
 
     texts = documents.select("doc_id", whole_text().alias("text"))
     is_long = F.length("text") > CHUNK_CHARACTERS

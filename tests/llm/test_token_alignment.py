@@ -73,7 +73,7 @@ def test_links(spark, monkeypatch, size):
 
 def test_fragments_join_in_any_order():
     folder = os.environ["TOKENIZER_DIR"]
-    aligner = token_alignment.Aligner(f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    aligner = token_alignment.Aligner(f"{folder}/byte_bpe_50k.tiktoken", f"{folder}/piece_bpe_32k.model")
     pick = random.Random(3)
     for text in filter(None, made_texts()):
         cuts = sorted(pick.randrange(len(text) + 1) for _ in range(4))
