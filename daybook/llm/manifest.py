@@ -26,22 +26,24 @@ _LEVELS = 64
 _RUNS_A_COPY = 4096
 _CHILD = ("place", "node", "first", "last", "digest", "is_subroot")
 
-# A run is up to eight neighbouring leaves: all nodes above are the same for them.
+# A run is up to eight neighbouring leaves: all nodes above are the same for them. Hashes are bytes
+# here, which takes half the room, and text where they are hashed again.
 CLIMB = """
-WITH RECURSIVE climb (node, copy, leaves, siblings, subroot, root) AS (
-  SELECT node, copy, leaves, '', CAST(NULL AS STRING), CAST(NULL AS STRING) FROM {runs}
+WITH RECURSIVE climb (run, node, copy, folded, siblings, subroot, root) AS (
+  SELECT first, node, copy, folded, X'', CAST(NULL AS BINARY), CAST(NULL AS BINARY) FROM {runs}
   UNION ALL
   SELECT
+    c.run,
     n.parent,
     c.copy,
-    transform(c.leaves, l -> named_struct('doc_id', l.doc_id, 'leaf', l.leaf, 'folded',
-      CASE WHEN n.parent IS NULL THEN l.folded ELSE sha2(concat(n.before, l.folded, n.after), 256) END)),
+    CASE WHEN n.parent IS NULL THEN c.folded
+      ELSE transform(c.folded, f -> unhex(sha2(lower(hex(concat(n.before, f, n.after))), 256))) END,
     concat(c.siblings, n.before, n.after),
     CASE WHEN n.is_subroot THEN n.digest ELSE c.subroot END,
     CASE WHEN n.parent IS NULL THEN n.digest END
   FROM climb c JOIN {nodes} n ON c.node = n.node AND c.copy = n.copy
 )
-SELECT leaves, siblings, subroot, root FROM climb WHERE node IS NULL
+SELECT run, folded, siblings, subroot, root FROM climb WHERE node IS NULL
 """
 
 
@@ -65,6 +67,10 @@ def numbered(rows: DataFrame, *order: str) -> DataFrame:
     return parts.join(F.broadcast(starts), "_part").withColumn("number", F.col("_start") + F.col("_row")).drop("_part", "_row", "_start")
 
 
+def _text(digest: Column) -> Column:
+    return F.lower(F.hex(digest))
+
+
 def _joined(nodes: Column) -> Column:
     return F.array_join(nodes["digest"], "")
 
@@ -97,7 +103,7 @@ def build_nodes(runs: DataFrame, folder: str) -> DataFrame:
     """All nodes above the leaves, stored level by level below ``folder``, linked to their parents."""
     spark = runs.sparkSession
     level = 1
-    nodes = runs.drop("leaves").withColumn("is_subroot", F.col("size") == 1)
+    nodes = runs.drop("members", "folded").withColumn("is_subroot", F.col("size") == 1)
     subroots, links = [nodes.where("is_subroot")], []
 
     def climb_once(nodes: DataFrame) -> DataFrame:
@@ -138,10 +144,9 @@ def _runs(leaves: DataFrame) -> DataFrame:
     first = F.col("members")[0]["number"]
     text = F.array_join(F.col("members")["leaf"], "")
 
-    def climber(member: Column) -> Column:
+    def folded(member: Column) -> Column:
         now = F.transform("members", lambda m: F.when(m["number"] == member["number"], member["now"]).otherwise(m["leaf"]))
-        folded = F.when(alone, member["now"]).otherwise(F.sha2(F.array_join(now, ""), 256))
-        return F.struct(member["doc_id"].alias("doc_id"), member["leaf"].alias("leaf"), folded.alias("folded"))
+        return F.unhex(F.when(alone, member["now"]).otherwise(F.sha2(F.array_join(now, ""), 256)))
 
     return runs.select(
         "family",
@@ -151,7 +156,8 @@ def _runs(leaves: DataFrame) -> DataFrame:
         first.alias("first"),
         F.element_at("members", -1)["number"].alias("last"),
         F.when(alone, F.col("members")[0]["leaf"]).otherwise(F.sha2(text, 256)).alias("digest"),
-        F.transform("members", climber).alias("leaves"),
+        "members",
+        F.transform("members", folded).alias("folded"),
     )
 
 
@@ -175,24 +181,31 @@ def verify_documents(documents: DataFrame, present: Column) -> DataFrame:
     def copy(number: str) -> Column:
         return F.floor(F.col(number) / (WIDTH * _RUNS_A_COPY))
 
-    nodes = build_nodes(runs, folder).withColumn("copy", F.explode(F.sequence(copy("first"), copy("last"))))
-    limit = "spark.sql.cteRecursionRowLimit"
-    before = spark.conf.get(limit)
-    spark.conf.set(limit, "-1")  # the climb has a row per run and level
+    nodes = build_nodes(runs, folder).withColumns({c: F.unhex(c) for c in ("digest", "before", "after")})
+    nodes = nodes.withColumn("copy", F.explode(F.sequence(copy("first"), copy("last"))))
+    # The climb has a row per run and level. Copies of nodes keep its join keys small already.
+    settings = {"spark.sql.cteRecursionRowLimit": "-1", "spark.sql.adaptive.skewJoin.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         climbed = checkpointed(spark.sql(CLIMB, runs=runs.withColumn("copy", copy("first")), nodes=nodes))
     finally:
-        spark.conf.set(limit, before)
-    proofs = climbed.select("siblings", "subroot", "root", "leaves", F.posexplode("leaves").alias("at", "l"))
-    own = F.concat(F.slice("leaves", F.lit(1), F.col("at")), F.slice("leaves", F.col("at") + 2, F.lit(WIDTH)))["leaf"]
-    return proofs.select(
-        "l.doc_id",
-        "l.leaf",
-        "subroot",
-        "root",
-        F.sha2(F.concat(F.array_join(own, ""), "siblings"), 256).alias("proof_sha256"),
-        F.col("l.folded").alias("folded_root"),
-        (F.col("l.folded") == F.col("root")).alias("verified"),
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    members = runs.select(F.col("first").alias("run"), "members")
+    leaves = climbed.join(members, "run").select("*", F.posexplode("members").alias("at", "own"))
+    siblings = F.concat(F.slice("members", F.lit(1), F.col("at")), F.slice("members", F.col("at") + 2, F.lit(WIDTH)))
+    proof = F.concat(F.array_join(siblings["leaf"], ""), _text(F.col("siblings")))
+    folded = F.get("folded", F.col("at"))
+    return leaves.select(
+        "own.doc_id",
+        "own.leaf",
+        _text(F.col("subroot")).alias("subroot"),
+        _text(F.col("root")).alias("root"),
+        F.sha2(proof, 256).alias("proof_sha256"),
+        _text(folded).alias("folded_root"),
+        (folded == F.col("root")).alias("verified"),
     )
 
 
