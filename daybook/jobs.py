@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.operators.relational import key_violations
-from daybook.plans import campaigns, loads, responses, series, weather
+from daybook.plans import campaigns, loads, monthly, responses, runs, series, weather
 from daybook.session import run_dir
 from daybook.sources.tables import read_table
 
@@ -45,6 +45,18 @@ def campaign_cost_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days on which a campaign cost at least three times its usual daily cost."""
     return campaigns.campaign_cost_spikes(_ads(spark, tables_dir))
 
+
+def monthly_cost_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How few campaigns make up 80% of each month's ad spending."""
+    return campaigns.monthly_cost_concentration(_ads(spark, tables_dir))
+
+
+def ad_load_and_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleans and loads the raw ad deliveries, then reports each campaign's months from the table."""
+    loaded = runs.load_ads(spark, _ads(spark, tables_dir), "ad_stats_loaded", run_dir(spark, "ad_load_and_report"))
+    return runs.campaign_months(loaded)
+
+
 def campaign_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clicks and exact cost per (date, campaign_id), sorted by date then campaign."""
     return campaigns.campaign_daily_totals(_ads(spark, tables_dir))
@@ -269,10 +281,17 @@ def weather_daily_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_weather_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upserts all stored answers into the stored daily weather and saves the merged table."""
     root = run_dir(spark, "daily_weather_merge")
-    merged = loads.merge_daily_weather(
-        _weather(spark, tables_dir), _responses(spark, tables_dir), staging=f"{root}/new"
-    )
-    return loads.replace_table(spark, merged, "daily_weather_merged", f"{root}/table")
+    new = responses.newest_daily_rows(_responses(spark, tables_dir))
+    # A table of its own per run, since a merge into an existing one keeps what that holds.
+    table = f"daily_weather_merged_{uuid.uuid4().hex}"
+    return monthly.merge_months(spark, new, table, root, seed=_weather(spark, tables_dir))
+
+
+def daily_weather_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value the service has given for each day, with the time it held, stored as a table."""
+    versions = series.weather_versions(_responses(spark, tables_dir))
+    root = run_dir(spark, "daily_weather_versions")
+    return loads.replace_table(spark, versions, "daily_weather_versions", root, series.VERSIONS)
 
 
 def weather_run_and_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -60,73 +60,6 @@ def rank_within(
     return df.withColumn(name, fn.over(Window.partitionBy(*by).orderBy(order)))
 
 
-def rank_within_buckets(
-    df: DataFrame,
-    by: Sequence[str],
-    measure: str,
-    name: str,
-    dense: bool = False,
-    buckets: int = 32,
-) -> DataFrame:
-    """``rank_within`` (largest first, NULL above every number) without one task per group.
-
-    A plain window sorts each whole ``by`` group in one task, so one group holding a large
-    share of the rows holds up the job. Here each group's values are cut into ``buckets``
-    ranges at approximate quantiles (exactness does not depend on the cut points, only the
-    balance does). A value's range is the number of cut points above it, so higher values get
-    lower ranges and equal values share one; NULL, above every number, goes to range 0. A
-    row's rank is then the rank inside its (group, range), computed by a window over that
-    range alone, plus the rows (or, for ``dense``, the distinct values) of the ranges above
-    it, summed over a table of at most ``buckets`` rows per group.
-    """
-    keys = list(by)
-    value = F.col(measure)
-
-    def renamed(frame: DataFrame, prefix: str, cols: Sequence[str]) -> DataFrame:
-        return frame.select(
-            *[F.col(c).alias(f"{prefix}{c}") if c in cols else F.col(c) for c in frame.columns]
-        )
-
-    def same(prefix: str, cols: Sequence[str]):
-        cond = F.lit(True)
-        for c in cols:
-            cond = cond & F.col(c).eqNullSafe(F.col(f"{prefix}{c}"))
-        return cond
-
-    fractions = [i / buckets for i in range(1, buckets)]
-    cuts = df.where(value.isNotNull()).groupBy(*keys).agg(
-        F.percentile_approx(value, fractions, 1000).alias("_cuts")
-    )
-    placed = (
-        df.join(renamed(cuts, "_c_", keys), same("_c_", keys), "left")
-        .withColumn(
-            "_bucket",
-            F.coalesce(F.size(F.filter("_cuts", lambda c: c > value)), F.lit(0)),
-        )
-        .drop("_cuts", *[f"_c_{k}" for k in keys])
-    )
-    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    inside = Window.partitionBy(*keys, "_bucket").orderBy(F.desc_nulls_first(measure))
-    local = (F.dense_rank() if dense else F.rank()).over(inside)
-    ranked = placed.withColumn("_local", local)
-    if dense:
-        # A range's distinct values (NULL counting as one) are its highest dense rank.
-        sizes = ranked.groupBy(*keys, "_bucket").agg(F.max("_local").alias("_size"))
-    else:
-        sizes = placed.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        *keys,
-        "_bucket",
-        F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"),
-    )
-    joined = ranked.join(
-        renamed(offsets, "_o_", [*keys, "_bucket"]), same("_o_", [*keys, "_bucket"]), "inner"
-    )
-    return joined.select(*df.columns, (F.col("_before") + F.col("_local")).cast("int").alias(name))
-
-
 def leaders(
     df: DataFrame,
     by: Sequence[str],

@@ -17,12 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import local_day
-from daybook.operators.relational import (
-    leaders,
-    rank_within,
-    rank_within_buckets,
-    sort_nulls_last,
-)
+from daybook.operators.ranges import fewest_reaching, ranked_by_range
+from daybook.operators.relational import leaders, rank_within, sort_nulls_last
 
 MONTH_KEYS = ["year", "month"]
 
@@ -57,23 +53,23 @@ def monthly_campaign_totals(ads: DataFrame) -> DataFrame:
 def monthly_campaign_click_rank(ads: DataFrame, nulls_first: bool = True) -> DataFrame:
     """Every campaign's rank within its month by clicks; ties share a rank and the next skips.
 
-    Ranked in value buckets (``rank_within_buckets``) so that a month with very many campaigns
+    Ranked in value ranges (``ranked_by_range``) so that a month with very many campaigns
     is spread over many tasks. ``nulls_first=False`` ranks NULL totals last with a window.
     """
     totals = monthly_campaign_totals(ads).drop("total_cost")
     if not nulls_first:
         return rank_within(totals, MONTH_KEYS, "total_clicks", "click_rank", nulls_first=False)
-    return rank_within_buckets(totals, MONTH_KEYS, "total_clicks", "click_rank")
+    return ranked_by_range(totals, MONTH_KEYS, "total_clicks", "click_rank")
 
 
 def monthly_campaign_cost_dense_rank(ads: DataFrame, nulls_first: bool = True) -> DataFrame:
-    """Every campaign's dense rank within its month by exact total cost, in value buckets."""
+    """Every campaign's dense rank within its month by exact total cost, in value ranges."""
     totals = monthly_campaign_totals(ads).drop("total_clicks")
     if not nulls_first:
         return rank_within(
             totals, MONTH_KEYS, "total_cost", "cost_rank", dense=True, nulls_first=False
         )
-    return rank_within_buckets(totals, MONTH_KEYS, "total_cost", "cost_rank", dense=True)
+    return ranked_by_range(totals, MONTH_KEYS, "total_cost", "cost_rank", dense=True)
 
 
 def top_by_clicks(totals: DataFrame, nulls_first: bool = True) -> DataFrame:
@@ -185,6 +181,21 @@ def campaign_cost_spikes(
     )
 
 
+def monthly_cost_concentration(ads: DataFrame, percent: int = 80) -> DataFrame:
+    """How few campaigns make up ``percent`` of each month's ad spending.
+
+    ``campaigns`` counts those with a known total, ``month_cost`` is their exact sum, and
+    ``top_campaigns`` the smallest number of greatest totals that reach the share, NULL if none does.
+    """
+    totals = monthly_campaign_totals(ads).drop("total_clicks")
+    return fewest_reaching(totals, MONTH_KEYS, "total_cost", percent, 100).select(
+        *MONTH_KEYS,
+        F.col("members").alias("campaigns"),
+        F.col("total").alias("month_cost"),
+        F.col("fewest").alias("top_campaigns"),
+    )
+
+
 # Reference SQL (DuckDB dialect, table ad_stats) stating what each report returns.
 
 CAMPAIGN_DAILY_TOTALS_SQL = """
@@ -275,3 +286,14 @@ FROM (SELECT date, campaign_id, total_cost, count(total_cost) OVER w AS days_bef
                    RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING)) AS d
 WHERE days_before >= 14 AND total_cost > 0 AND total_cost * days_before >= 3 * cost_before
 """
+
+MONTHLY_COST_CONCENTRATION_SQL = f"""
+WITH running AS (
+  SELECT year, month, total_cost, row_number() OVER w AS n, sum(total_cost) OVER w AS so_far,
+         sum(total_cost) OVER (PARTITION BY year, month) AS month_cost
+  FROM ({MONTHLY_CAMPAIGN_TOTALS_SQL}) AS t
+  WINDOW w AS (PARTITION BY year, month ORDER BY total_cost DESC NULLS LAST ROWS UNBOUNDED PRECEDING))
+SELECT year, month, count(total_cost) AS campaigns, CAST(max(month_cost) AS DECIMAL(28,2)) AS month_cost,
+       min(CASE WHEN total_cost IS NOT NULL AND so_far * 100 >= month_cost * 80 THEN n END) AS top_campaigns
+FROM running GROUP BY year, month
+"""

@@ -11,10 +11,11 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from daybook.functions.dates import format_date_label
 from daybook.functions.measures import real
-from daybook.plans.responses import newest_daily_rows, newest_daily_rows_sql
+from daybook.plans.responses import newest_daily_rows, newest_daily_rows_sql, unpack_daily, unpacked_sql
 from daybook.plans.weather import LABEL_SEPARATOR, TOP_K, WARM_THRESHOLD_C, day_summary
 from daybook.schemas import DAILY_WEATHER_KEY, MEASURES
 
@@ -128,6 +129,36 @@ def revisions(weather: DataFrame, responses: DataFrame) -> DataFrame:
         F.max(change).alias("largest_change"),
     )
 
+VERSIONS = T.StructType(
+    [
+        T.StructField("location_id", T.LongType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("measure", T.StringType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("known_from", T.LongType()),
+        T.StructField("known_to", T.LongType()),
+    ]
+)
+
+
+def weather_versions(responses: DataFrame) -> DataFrame:
+    """Every value the service has given for a day's measure, and from when until when it held.
+
+    A value holds from its first answer until one with another value, so an old report can be
+    rebuilt by the values known then. Answers without a real value change nothing. The window of a
+    day's measure holds the answers that cover the day.
+    """
+    rows = unpack_daily(responses, carry=("fetched_at",))
+    values = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in MEASURES]))
+    given = rows.select(*DAILY_WEATHER_KEY, "fetched_at", "response_id", values.alias("_given"))
+    key = [*DAILY_WEATHER_KEY, "measure"]
+    real_values = given.select("*", "_given.*").where(F.col("value").isNotNull())
+    last = real_values.groupBy(*key, "fetched_at").agg(F.max_by("value", "response_id").alias("value"))
+    in_order = Window.partitionBy(*key).orderBy("fetched_at")
+    before = F.lag("value").over(in_order)
+    changes = last.withColumn("_new", before.isNull() | (before != F.col("value"))).where("_new")
+    return changes.select(*key, "value", F.col("fetched_at").alias("known_from"), F.lead("fetched_at").over(in_order).alias("known_to"))
+
 
 # Reference SQL (DuckDB dialect) stating what each report returns.
 
@@ -198,3 +229,15 @@ SELECT location_id, measure, count(o + n) AS compared, count(*) FILTER (o <> n)
        max(abs(n - o)) FILTER (measure <> 'weather_code') AS largest_change
 FROM pairs GROUP BY location_id, measure
 """
+
+VERSIONS_SQL = f"""
+WITH given AS (SELECT location_id, date, fetched_at, response_id, unnest({MEASURES}) AS measure,
+                      unnest([{", ".join(f"CAST({m} AS DOUBLE)" for m in MEASURES)}]) AS value
+               FROM ({unpacked_sql("weather_responses")}) AS u),
+last AS (SELECT * FROM given WHERE value IS NOT NULL
+         QUALIFY row_number() OVER (PARTITION BY location_id, date, measure, fetched_at ORDER BY response_id DESC) = 1),
+changed AS (SELECT *, lag(value) OVER (PARTITION BY location_id, date, measure ORDER BY fetched_at) AS before FROM last)
+SELECT location_id, date, measure, value, fetched_at AS known_from,
+       lead(fetched_at) OVER (PARTITION BY location_id, date, measure ORDER BY fetched_at) AS known_to
+FROM changed WHERE before IS NULL OR before <> value
+"""

@@ -6,8 +6,8 @@ micro-batch emits the new absolute totals of the groups it touched, and the chan
 them. There is no watermark, because a row counts however late it arrives; the state holds one
 row per group, which the RocksDB state store keeps on local disk when the session selects it.
 
-Reading a report takes, per group, its latest emitted totals; the monthly leaders are ranked
-from those current monthly totals with the batch ranking, so they are current too.
+Reading a report takes, per group, its latest emitted totals. The monthly totals stream also keeps
+a stored table of each month's leaders, ranked again after every batch for the months it touched.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from daybook.plans import campaigns
 from daybook.schemas import AD_STATS
-from daybook.streaming import changelog
+from daybook.streaming import changelog, leaders
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -105,6 +105,9 @@ def start_report(
         changelog.write_batch(batch, batch_id, changes)
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
             changelog.compact(batch.sparkSession, changes, schema, keys, through=batch_id)
+        if report == "monthly_totals":
+            stored = batch.sparkSession.read.schema(schema).parquet(f"{changes}/{changelog.BATCH}={batch_id}")
+            leaders.update_leaders(current_report(batch.sparkSession, report, root), stored, batch_id, root)
 
     writer = (
         updates.writeStream.outputMode("update")
@@ -139,15 +142,15 @@ def compact_report(spark: SparkSession, report: str, root: str) -> int | None:
 
 
 def current_top_by_clicks(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly most-clicked campaigns from the current monthly totals, ties kept."""
-    totals = current_report(spark, "monthly_totals", root)
-    return campaigns.top_by_clicks(totals)
+    """Monthly most-clicked campaigns as of the last completed micro-batch, ties kept."""
+    stored = leaders.read_leaders(spark, root)
+    return stored.where("measure = 'clicks'").select(*campaigns.MONTH_KEYS, "campaign_id", "total_clicks")
 
 
 def current_top_by_cost(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly highest-spending campaigns from the current monthly totals, ties kept."""
-    totals = current_report(spark, "monthly_totals", root)
-    return campaigns.top_by_cost(totals)
+    """Monthly highest-spending campaigns as of the last completed micro-batch, ties kept."""
+    stored = leaders.read_leaders(spark, root)
+    return stored.where("measure = 'cost'").select(*campaigns.MONTH_KEYS, "campaign_id", "total_cost")
 
 
 def run_until_caught_up(

@@ -47,8 +47,8 @@ def read_changes(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
         return spark.createDataFrame([], full)
 
 
-def latest_snapshot(spark: SparkSession, path: str) -> int | None:
-    """Batch id covered by the newest complete snapshot of ``path``, or None."""
+def latest_snapshot(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    """Batch id covered by the newest complete snapshot of ``path`` (older than ``before``), or None."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(f"{path}/{SNAPSHOTS}")
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -60,6 +60,8 @@ def latest_snapshot(spark: SparkSession, path: str) -> int | None:
         done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
         if name.startswith("through=") and fs.exists(done):
             covered.append(int(name.split("=", 1)[1]))
+    if before is not None:
+        covered = [batch_id for batch_id in covered if batch_id < before]
     return max(covered) if covered else None
 
 

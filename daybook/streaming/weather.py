@@ -11,12 +11,16 @@ one, and the result does not depend on arrival order or on how answers were batc
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from daybook.plans.loads import merge_daily_rows, replace_table
+from daybook.plans import monthly
+from daybook.plans.loads import merge_daily_rows
 from daybook.plans.responses import PROVENANCE, ragged_responses, unpack_daily
 from daybook.schemas import DAILY_WEATHER, DAILY_WEATHER_KEY, MEASURES, WEATHER_RESPONSES
 from daybook.streaming import changelog
@@ -65,8 +69,8 @@ def start_merge(
     """Starts merging answers landing in ``landing``; checkpoint and changelogs go below ``root``.
 
     ``compact_every`` snapshots the merged rows every that many batches, keeping reads bounded.
-    With ``table``, every batch ends by replacing that table's content with ``stored`` and all
-    answers merged so far; a repeated batch gives the same content.
+    With ``table``, every batch ends by merging its months into that table, which begins as
+    ``stored``; other months keep their files, and a repeated batch gives the same content.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -81,7 +85,8 @@ def start_merge(
                 through=batch_id,
             )
         if table:
-            save_current(stored.sparkSession, stored, root, table, f"{root}/table")
+            changed = changelog.read_changes(stored.sparkSession, f"{root}/changes", CHANGES).where(F.col(changelog.BATCH) == batch_id)
+            save_current(stored.sparkSession, stored, root, table, f"{root}/table", monthly.months_in(changed))
 
     writer = (
         read_response_stream(spark, landing, max_files_per_trigger)
@@ -95,12 +100,15 @@ def start_merge(
     return writer.start()
 
 
+def merged_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The newest answer's row of every key merged so far."""
+    newest = changelog.read_current(spark, f"{root}/changes", CHANGES, DAILY_WEATHER_KEY, PROVENANCE)
+    return newest.select(*DAILY_WEATHER_KEY, *MEASURES)
+
+
 def current_table(spark: SparkSession, stored: DataFrame, root: str) -> DataFrame:
     """Stored daily weather with every merged answer applied, newest answer winning per key."""
-    newest = changelog.read_current(
-        spark, f"{root}/changes", CHANGES, DAILY_WEATHER_KEY, PROVENANCE
-    ).select(*DAILY_WEATHER_KEY, *MEASURES)
-    return merge_daily_rows(stored, newest)
+    return merge_daily_rows(stored, merged_rows(spark, root))
 
 
 def compact(spark: SparkSession, root: str) -> int | None:
@@ -109,14 +117,17 @@ def compact(spark: SparkSession, root: str) -> int | None:
 
 
 def save_current(
-    spark: SparkSession, stored: DataFrame, root: str, table: str, table_root: str
+    spark: SparkSession, stored: DataFrame, root: str, table: str, table_root: str, months: Sequence[str] | None = None
 ) -> DataFrame:
-    """Writes the current merged table as the new content of ``table`` and returns it.
+    """Brings the monthly table ``table`` up to date with the merged answers and returns it.
 
-    Uses ``replace_table``: the content is staged, its row count checked, and only then is the
-    table pointed at it. The changelog stays the source of truth: it knows which answer each row came from.
+    With ``months`` only these are rewritten. A new table begins as ``stored``. The changelog stays
+    the source of truth: it knows which answer each row came from.
     """
-    return replace_table(spark, current_table(spark, stored, root), table, table_root)
+    rows = merged_rows(spark, root)
+    if months is not None and monthly.stored_months(spark, table):
+        rows = rows.where(monthly.month_of(F.col("date")).isin(*months))
+    return monthly.merge_months(spark, rows, table, table_root, seed=stored)
 
 
 def quarantined(spark: SparkSession, root: str) -> DataFrame:
@@ -149,4 +160,4 @@ def run_until_caught_up(
     """
     query = start_merge(spark, landing, root, max_files_per_trigger, stored=stored, table=table)
     query.awaitTermination()
-    return spark.table(table) if table else current_table(spark, stored, root)
+    return spark.table(table).drop(monthly.MONTH) if table else current_table(spark, stored, root)

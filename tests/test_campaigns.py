@@ -150,16 +150,31 @@ group_row = st.tuples(
 
 
 @settings(max_examples=10, deadline=None)
-@given(st.lists(group_row, min_size=1, max_size=60), st.sampled_from([1, 2, 4, 16]), st.booleans())
-def test_bucketed_rank_equals_window_rank(spark, rows, buckets, dense):
-    from daybook.operators.relational import rank_within, rank_within_buckets
+@given(st.lists(group_row, min_size=1, max_size=60), st.booleans())
+def test_rank_by_range_equals_window_rank(spark, rows, dense):
+    from daybook.operators.ranges import ranked_by_range
+    from daybook.operators.relational import rank_within
 
     df = spark.createDataFrame([(y, m, i, v) for i, (y, m, v) in enumerate(rows)], "year int, month int, campaign_id long, total long")
     plain = sorted(map(tuple, rank_within(df, ["year", "month"], "total", "r", dense=dense).collect()), key=repr)
-    split = sorted(map(tuple, rank_within_buckets(df, ["year", "month"], "total", "r", dense=dense, buckets=buckets).collect()), key=repr)
+    split = sorted(map(tuple, ranked_by_range(df, ["year", "month"], "total", "r", dense=dense).collect()), key=repr)
     assert plain == split
 
 
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from([1, 2, None]), st.one_of(st.none(), st.integers(-500, 500), st.integers(0, 10**9))), max_size=40))
+def test_cost_concentration_equals_running_sums(spark, rows):
+    from daybook.operators.ranges import fewest_reaching
+
+    df = spark.createDataFrame([(g, None if c is None else Decimal(c) / 100) for g, c in rows], "g int, cost decimal(28,2)")
+    expected = set()
+    for group in {g for g, _ in rows}:
+        costs = sorted((c for g, c in rows if g == group and c is not None), reverse=True)
+        fewest = next((n for n in range(1, len(costs) + 1) if 5 * sum(costs[:n]) >= 4 * sum(costs)), None)
+        expected.add((group, len(costs), Decimal(sum(costs)) / 100 if costs else None, fewest))
+    assert {tuple(r) for r in fewest_reaching(df, ["g"], "cost", 4, 5).collect()} == expected
+
+
 @settings(max_examples=10, deadline=None)
 @given(st.lists(row, min_size=1, max_size=30))
 def test_device_clicks_keep_total_and_leaders_agree(spark, rows):

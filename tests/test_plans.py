@@ -50,8 +50,8 @@ def test_aggregates_combine_before_the_shuffle(spark, folder):
 
 def test_full_month_ranks_window_over_value_ranges(spark, folder):
     p = plan(jobs.monthly_campaign_click_rank(spark, folder))
-    assert "percentile_approx" in p
-    assert "_bucket" in p and "windowspecdefinition(year" in p
+    windows = [line for line in p.splitlines() if " Window [" in line]
+    assert windows and all("range" in line for line in windows)
 
 
 def test_refresh_decision_compares_no_pairs(spark, folder):

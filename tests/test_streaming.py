@@ -82,6 +82,18 @@ def test_ad_streams_resume_without_loss_or_double_count(spark, scratch):
     )
 
 
+def test_leaders_are_stored_between_batches(spark, scratch):
+    landing, root = f"{scratch}/landing", f"{scratch}/monthly"
+    arrived = []
+    for i, rows in enumerate([FIRST, SECOND, THIRD]):
+        arrived += ad_rows(10 * i, rows)
+        land(spark, ad_rows(10 * i, rows), AD_STATS, landing)
+        ad_streams.run_until_caught_up(spark, "monthly_totals", landing, root)
+        so_far = spark.createDataFrame(arrived, AD_STATS)
+        assert same(ad_streams.current_top_by_clicks(spark, root), campaigns.monthly_top_campaign_by_clicks(so_far, ordered=False))
+        assert same(ad_streams.current_top_by_cost(spark, root), campaigns.monthly_top_campaign_by_cost(so_far, ordered=False))
+
+
 def test_compacting_every_batch_keeps_the_report(spark, scratch):
     landing = f"{scratch}/landing"
     for i, rows in enumerate([FIRST, SECOND, THIRD]):
@@ -146,10 +158,10 @@ def test_weather_merge_keeps_the_stored_table_current_between_batches(spark, scr
     land(spark, [newer], WEATHER_RESPONSES, landing)
     weather_streams.run_until_caught_up(spark, stored, landing, root, table=table)
     expected = rows_of(loads.merge_daily_weather(stored, spark.createDataFrame([newer], WEATHER_RESPONSES)))
-    assert rows_of(spark.table(table)) == expected
+    assert rows_of(spark.table(table).drop("month")) == expected
     land(spark, [older], WEATHER_RESPONSES, landing)
     weather_streams.run_until_caught_up(spark, stored, landing, root, table=table)
-    assert rows_of(spark.table(table)) == expected
+    assert rows_of(spark.table(table).drop("month")) == expected
 
 
 def test_interrupted_compaction_is_done_again(spark, scratch):
