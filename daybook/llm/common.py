@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.session import shared_dir
@@ -38,6 +38,25 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def text_key() -> Column:
+    """A hash of the whole text, which tells rows with the same doc_id or none apart."""
+    return F.xxhash64(whole_text())
+
+
+def kept_rows(documents: DataFrame, decisions: DataFrame) -> DataFrame:
+    """``documents`` without the rows that ``decisions`` (doc_id, text_key, kept; one per row) drop.
+
+    Of rows with the same doc_id and text one stays. All columns are kept, whatever their names.
+    """
+    marks = decisions.groupBy("doc_id", "text_key").agg(F.count(F.lit(1)).alias("rows"), F.max("kept").alias("kept"))
+    marks = marks.where("rows > 1 OR NOT kept").select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "kept")
+    keyed = documents.select(F.struct("*").alias("row"), "doc_id", text_key().alias("text_key"))
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
+    once = F.row_number().over(Window.partitionBy("doc_id", "text_key").orderBy("text_key"))
+    repeated = keyed.join(marks.where("kept"), same, "left_semi").withColumn("place", once).where("place = 1")
+    return keyed.join(marks, same, "left_anti").select("row.*").unionByName(repeated.select("row.*"))
+
+
 def with_group_facts(rows: DataFrame, groups: DataFrame, key: str, members: str) -> DataFrame:
     """Left join ``rows`` with ``groups``, which has one row per ``key``, whatever the skew.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm import fuse_filter
-from daybook.llm.common import checkpointed, whole_text, with_group_facts, without_white_space
+from daybook.llm.common import checkpointed, kept_rows, text_key, whole_text, with_group_facts, without_white_space
 from daybook.sources.tables import read_table
 
 # Digests behind one filter: what one task holds while it builds or probes it.
@@ -27,12 +27,13 @@ def text_digests(documents: DataFrame) -> DataFrame:
         "doc_id",
         F.unhex(F.sha2(without_white_space(text).cast("binary"), 256)).alias("digest"),
         F.char_length(text).alias("n_points"),
+        text_key().alias("text_key"),
     )
 
 
 def digest_groups(digests: DataFrame) -> DataFrame:
     """Per digest the number of rows and ``best``, whose smallest value marks the row that stays."""
-    best = F.struct((-F.col("n_points")).alias("shorter"), F.col("doc_id").isNull().alias("no_id"), "doc_id")
+    best = F.struct((-F.col("n_points")).alias("shorter"), F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
     return digests.groupBy("digest").agg(F.min(best).alias("best"), F.count(F.lit(1)).alias("rows"))
 
 
@@ -75,8 +76,8 @@ def confirmed_copies(documents: DataFrame, passed: DataFrame, stored: DataFrame,
         )
     )
     sides = pairs.select("digest", F.explode(F.array("old", "new")).alias("doc_id"))
-    texts = documents.select("doc_id", whole_text().alias("text")).join(sides.hint("shuffle_hash"), "doc_id")
-    bare = texts.select("digest", without_white_space(F.col("text")).alias("text"))
+    texts = documents.select("doc_id", without_white_space(whole_text()).alias("text")).join(sides, "doc_id")
+    bare = texts.where(F.unhex(F.sha2("text", 256)) == F.col("digest"))  # other rows may share the doc_id
     differing = bare.groupBy("digest").agg(F.min("text").alias("a"), F.max("text").alias("b")).where("a != b")
     return pairs.join(differing, "digest", "left_anti").select("digest")
 
@@ -90,6 +91,11 @@ def find_copies(documents: DataFrame) -> DataFrame:
     fall together. The table is taken as two arrivals, dealt by a hash of the id: the first
     becomes the snapshot that the second is screened against. An empty table gives no rows.
     """
+    return _copies_by_row(documents).drop("text_key")
+
+
+def _copies_by_row(documents: DataFrame) -> DataFrame:
+    """The result of ``find_copies`` with the hash of each row's text, to tell rows apart."""
     arrival = F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int").alias("arrival")
     digests = checkpointed(text_digests(documents).select("*", arrival))
     stored = checkpointed(digest_groups(digests.where("arrival = 0")))
@@ -107,15 +113,16 @@ def find_copies(documents: DataFrame) -> DataFrame:
         F.min("best").alias("best"), F.sum("rows").alias("group_size"), F.collect_list(F.struct("arrival", "rows")).alias("parts")
     )
     groups = total.select("digest", "best", "group_size", F.explode("parts").alias("part")).select(
-        _part_key("part.arrival"), F.col("best.doc_id").alias("keep_id"), "group_size", "part.rows"
+        _part_key("part.arrival"), F.col("best.doc_id").alias("keep_id"), F.col("best.text_key").alias("keep_key"), "group_size", "part.rows"
     )
-    rows = digests.select("doc_id", _part_key("arrival"))
+    rows = digests.select("doc_id", "text_key", _part_key("arrival"))
     return with_group_facts(rows, checkpointed(groups), "part_key", "rows").select(
         "doc_id",
         "keep_id",
         "group_size",
-        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("text_key") == F.col("keep_key"))).alias("kept"),
         F.lower(F.hex(F.substring("part_key", 1, 32))).alias("text_sha256"),
+        "text_key",
     )
 
 
@@ -125,9 +132,8 @@ def _part_key(arrival: str):
 
 
 def without_copies(documents: DataFrame) -> DataFrame:
-    """``documents`` without the rows whose text another row keeps; all columns stay."""
-    dropped = find_copies(documents).where("not kept").select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
+    """One row of ``documents`` for each text, with all columns."""
+    return kept_rows(documents, _copies_by_row(documents))
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -75,7 +75,7 @@ class Block:
     parts: list[str] = field(default_factory=list)
 
 
-# Labelled blocks of eight made-up pages: place, words, linked words, and 1 for content.
+# Labelled blocks of made-up pages: place, words, linked words, and 1 for content.
 LABELLED_PAGES = (
     ((2, 9, 9, 0), (2, 6, 0, 0), (1, 11, 0, 1), (1, 64, 2, 1), (1, 3, 0, 1), (1, 120, 5, 1), (1, 1, 0, 1), (2, 14, 1, 0)),
     ((2, 30, 0, 0), (1, 8, 0, 1), (1, 2, 0, 1), (1, 35, 0, 1), (1, 12, 12, 0), (1, 40, 3, 1), (2, 80, 4, 0), (2, 25, 0, 0)),
@@ -85,6 +85,20 @@ LABELLED_PAGES = (
     ((2, 1, 0, 0), (1, 1, 0, 1), (1, 4, 0, 1), (1, 2, 0, 1), (2, 3, 3, 0), (2, 60, 0, 0), (2, 110, 2, 0), (2, 2, 0, 0)),
     ((0, 5, 5, 0), (0, 3, 0, 0), (0, 6, 6, 0), (0, 8, 8, 0), (0, 16, 0, 1), (0, 140, 8, 1), (0, 9, 0, 1), (0, 45, 1, 1)),
     ((1, 6, 0, 1), (1, 9, 1, 1), (1, 5, 5, 0), (1, 7, 7, 0), (1, 20, 2, 1), (1, 15, 6, 1), (2, 12, 12, 0), (2, 40, 9, 0)),
+    # Without an element for the article: headings, short paragraphs and lists between menus.
+    ((0, 1, 1, 0), (0, 2, 2, 0), (0, 1, 1, 0), (0, 3, 0, 1), (0, 9, 0, 1), (0, 2, 0, 1), (0, 60, 1, 1), (0, 3, 3, 0)),
+    ((0, 4, 4, 0), (0, 5, 0, 1), (0, 2, 0, 1), (0, 3, 0, 1), (0, 2, 0, 1), (0, 1, 0, 1), (0, 30, 0, 1), (0, 2, 0, 1)),
+    ((0, 6, 0, 1), (0, 4, 0, 1), (0, 1, 0, 1), (0, 12, 8, 1), (0, 25, 2, 1), (0, 2, 2, 0), (0, 2, 2, 0), (0, 1, 1, 0)),
+    ((0, 4, 0, 1), (0, 12, 0, 1), (0, 2, 0, 1), (0, 7, 0, 1), (0, 3, 3, 0), (0, 8, 8, 0), (0, 3, 0, 0), (0, 5, 5, 0)),
+    # Sentences of an article that are mostly links.
+    ((1, 5, 0, 1), (1, 10, 8, 1), (1, 30, 1, 1), (1, 6, 5, 1), (1, 8, 7, 1), (1, 12, 11, 1), (1, 4, 4, 0), (1, 3, 3, 0)),
+    ((0, 2, 2, 0), (1, 42, 0, 1), (1, 10, 8, 1), (0, 2, 2, 0), (0, 5, 5, 0), (1, 3, 0, 1), (1, 9, 8, 1), (0, 4, 4, 0)),
+    ((0, 3, 3, 0), (1, 12, 0, 1), (1, 11, 10, 1), (1, 70, 2, 1), (0, 6, 6, 0), (0, 40, 0, 1), (0, 12, 8, 1), (0, 45, 0, 1)),
+    ((0, 1, 1, 0), (1, 6, 0, 1), (0, 1, 1, 0), (0, 1, 1, 0), (1, 90, 1, 1), (0, 9, 9, 0), (0, 25, 1, 1), (0, 30, 24, 0)),
+    ((0, 2, 2, 0), (0, 30, 0, 1), (0, 1, 0, 1), (0, 1, 0, 1), (0, 2, 2, 0), (0, 1, 0, 1), (0, 2, 0, 1), (0, 3, 3, 0)),
+    ((0, 1, 1, 0), (0, 2, 0, 1), (0, 2, 0, 1), (0, 2, 2, 0), (0, 80, 0, 1), (0, 2, 0, 1), (0, 4, 4, 0), (0, 2, 2, 0)),
+    # Labels between links.
+    ((0, 5, 5, 0), (0, 3, 0, 0), (0, 5, 5, 0), (0, 2, 0, 0), (0, 9, 9, 0), (0, 1, 0, 0), (0, 4, 4, 0), (0, 4, 0, 0), (0, 7, 7, 0)),
 )
 
 

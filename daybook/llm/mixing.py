@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daybook.llm.common import checkpointed, whole_text, word_count
+from daybook.llm.common import checkpointed, text_key, whole_text, word_count
 from daybook.sources.tables import read_table
 
 # Weights of the sources in code point order, null last; they repeat from the start.
@@ -53,11 +53,6 @@ def pareto_rank(uniform: Column, inclusion: Column) -> Column:
     return F.when(inclusion <= 0, 1.0).when(inclusion >= 1, 0.0).otherwise(odds / (1 + odds))
 
 
-def text_key() -> Column:
-    """What tells documents without a doc_id apart; null for all others."""
-    return F.when(F.col("doc_id").isNull(), F.xxhash64(whole_text()))
-
-
 def document_sizes(documents: DataFrame) -> DataFrame:
     """doc_id, text_key, source and size in words of each document, stored."""
     return checkpointed(documents.select("doc_id", text_key().alias("text_key"), "source", word_count(whole_text()).alias("size")))
@@ -127,13 +122,14 @@ def mix(documents: DataFrame) -> DataFrame:
 def mixed_documents(documents: DataFrame) -> DataFrame:
     """``documents`` as the mix takes them: each row as many times as it has copies.
 
-    Rows without a doc_id are told apart by their text.
+    Rows with the same doc_id, or none, are told apart by their text.
     """
     sized = document_sizes(documents)
     copies = take_copies(sized, checkpointed(source_targets(sized))).groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(F.max("copies").alias("_copies"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & text_key().eqNullSafe(F.col("_key"))
-    taken = documents.join(copies.where("_copies > 0"), same)
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(documents.columns)
+    keyed = documents.select(F.struct("*").alias("row"), "doc_id", text_key().alias("text_key"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
+    taken = keyed.join(copies.where("_copies > 0"), same)
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "_copies"))).select("row.*")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

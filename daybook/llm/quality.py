@@ -68,7 +68,7 @@ def line_features(line: str, words: list[str], repeated: bool) -> tuple[bool, ..
         fresh < 0.4,
         fresh < 0.7,
         repeated,
-        line.rstrip()[-1] in ".!?:\"'»”",
+        line.rstrip().endswith(tuple(".!?:\"'»”")),
         size > 12 * n,
         sum(map(line.count, "0123456789")) > 0.2 * size,
         any(map(line.lower().__contains__, NOTICES)),
@@ -145,7 +145,8 @@ def described_lines(text: str) -> tuple[list[tuple[bool, ...]], list[int], int]:
     """Features and word counts of the lines that have words, and how many repeat an earlier one."""
     seen, features, sizes, repeats = set(), [], [], 0
     for line in text.split("\n"):
-        if words := line.split():
+        if line.strip(WHITE_SPACE):
+            words = line.split() or [line]  # other blanks, such as a no-break space, make a word here
             repeats += line in seen
             features.append(line_features(line, words, line in seen))
             sizes.append(len(words))

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm.common import checkpointed, whole_text, with_group_facts
+from daybook.llm.common import checkpointed, kept_rows, text_key, whole_text, with_group_facts
 from daybook.llm.components import component_roots
 from daybook.sources.tables import read_table
 
@@ -46,14 +46,14 @@ def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and ``fingerprint``, a signed long, of every document."""
+    """doc_id, text_key and ``fingerprint``, a signed long, of every document."""
 
     def of_texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             found = np.array([fingerprint(t, shingle_words) for t in texts], np.uint64)
             yield pd.Series(found.view(np.int64))
 
-    return documents.select("doc_id", F.pandas_udf(of_texts, "long")(whole_text()).alias("fingerprint"))
+    return documents.select("doc_id", text_key().alias("text_key"), F.pandas_udf(of_texts, "long")(whole_text()).alias("fingerprint"))
 
 
 def block_masks(max_distance: int = MAX_DISTANCE, blocks: int = BLOCKS) -> list[int]:
@@ -168,23 +168,31 @@ def find_near_copies(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     component_id is the smallest doc_id that links lead to. Texts without words, null included,
     have the fingerprint zero and are linked like any other. An empty table gives no rows.
     """
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
+    return _components_by_row(documents, shingle_words, max_distance).select("doc_id", digits, "component_id")
+
+
+def _components_by_row(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """Each row's doc_id, text_key and fingerprint, with its component's least doc_id and ``keeper``.
+
+    The keeper is the row with the least doc_id; if none has one, the fingerprint and text decide.
+    """
     prints = checkpointed(fingerprints(documents, shingle_words))
-    values = checkpointed(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("rows")))
+    keeper = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "fingerprint", "text_key")
+    values = checkpointed(prints.groupBy("fingerprint").agg(F.min(keeper).alias("first"), F.count(F.lit(1)).alias("rows")))
     roots = component_roots(near_links(values, max_distance))
     placed = values.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first", "rows", F.coalesce("root", "fingerprint").alias("root")
     )
-    least = placed.groupBy("root").agg(F.min("first").alias("component_id"))
-    components = checkpointed(placed.join(least, "root").select("fingerprint", "component_id", "rows"))
-    return with_group_facts(prints, components, "fingerprint", "rows").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
-    )
+    least = placed.groupBy("root").agg(F.min("first").alias("keeper"))
+    components = checkpointed(placed.join(least, "root").select("fingerprint", "keeper", "rows"))
+    return with_group_facts(prints, components, "fingerprint", "rows").withColumn("component_id", F.col("keeper.doc_id"))
 
 
 def without_near_copies(documents: DataFrame) -> DataFrame:
     """``documents`` with one row of each component, that with the smallest doc_id."""
-    dropped = find_near_copies(documents).where("doc_id != component_id").select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
+    same = [F.col(c).eqNullSafe(F.col(f"keeper.{c}")) for c in ("doc_id", "fingerprint", "text_key")]
+    return kept_rows(documents, _components_by_row(documents).withColumn("kept", same[0] & same[1] & same[2]))
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

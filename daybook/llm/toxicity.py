@@ -28,8 +28,6 @@ THRESHOLD = 0.7
 SAMPLE_DOCUMENTS = 12_000
 # Words share features by these prefix lengths, so inflected forms are known by their stem.
 PREFIXES = (3, 4, 5, 6, 7, 8)
-# Score from which a sentence counts as offending.
-OFFENDING = 0.5
 WORDS_HELD = 500_000
 
 _SENTENCE = re.compile(r"[^.!?\n]+")
@@ -170,7 +168,7 @@ def score_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
 def without_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``documents`` that score below the threshold, with all their columns."""
     score = score_column(train(documents, labels))["score"]
-    return documents.withColumn("_toxicity", score).where(F.col("_toxicity") < THRESHOLD).select(documents.columns)
+    return documents.select(F.struct("*").alias("row"), score.alias("score")).where(F.col("score") < THRESHOLD).select("row.*")
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
