@@ -2,8 +2,8 @@
 
 Every document first gets the whole copies its source's target allows for certain. What is left is
 sampled without replacement: documents are ranked by random odds divided by their inclusion odds,
-and the lowest ranks are taken until the source's words are used up. Inclusion odds are equal within
-a source unless documents have a preference.
+and the lowest ranks are taken until the source's words are used up. Longer documents have higher
+inclusion odds, as they fill training sequences with fewer breaks.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from daybook.sources.tables import read_table
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 # A target stops at so many times its source's size.
 MOST_REPEATS = 3.0
+# Documents of so many words have the odds of their source; the odds of longer ones rise to twice that.
+USUAL_WORDS = 300
 SEED = 20240430
 # Rank ranges of a source; only the one that the cut falls into is sorted.
 RANGES = 4096
@@ -54,15 +56,16 @@ def pareto_rank(uniform: Column, inclusion: Column) -> Column:
 
 
 def document_sizes(documents: DataFrame) -> DataFrame:
-    """doc_id, text_key, source and size in words of each document, stored."""
-    return checkpointed(documents.select("doc_id", text_key().alias("text_key"), "source", word_count(whole_text()).alias("size")))
+    """doc_id, text_key, source, size in words and ``preference`` of each document, stored."""
+    sized = documents.select("doc_id", text_key().alias("text_key"), "source", word_count(whole_text()).alias("size"))
+    return checkpointed(sized.withColumn("preference", 2 * F.col("size") / (F.col("size") + USUAL_WORDS)))
 
 
 def take_copies(sized: DataFrame, targets: DataFrame, most: float = MOST_REPEATS, seed: int = SEED) -> DataFrame:
     """``sized`` with source_size, target and ``copies``: how often the mix takes each row.
 
-    ``sized`` has doc_id, text_key, source, size and, optionally, ``preference`` (positive, 1 on average),
-    which scales a document's odds. The cut is the rank at which the words taken come nearest to
+    ``sized`` has doc_id, text_key, source, size and, optionally, ``preference``, which scales the chance
+    of a document to be taken once more. The cut is the rank at which the words taken come nearest to
     the target. Draws depend on doc_id, or else the text, and seed alone, so reruns agree.
     """
     preference = F.col("preference") if "preference" in sized.columns else F.lit(1.0)
@@ -78,7 +81,7 @@ def take_copies(sized: DataFrame, targets: DataFrame, most: float = MOST_REPEATS
         "target",
         certain.cast("int").alias("_certain"),
         (F.col("target") - certain * F.col("source_size")).alias("_wanted"),
-        F.when(certain >= most, 1.0).otherwise(pareto_rank(uniform, F.least(rest * preference, F.lit(1.0)))).alias("_rank"),
+        F.when(certain >= most, 1.0).otherwise(pareto_rank(uniform, F.least(rest * preference, F.lit(0.999)))).alias("_rank"),
     ).withColumn("_range", F.least(F.floor(F.col("_rank") * RANGES), F.lit(RANGES - 1)))
 
     ranges = ranked.groupBy("source", "_range").agg(F.sum("size").alias("words"), F.first("_wanted").alias("_wanted"))
