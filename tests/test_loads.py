@@ -156,3 +156,22 @@ def test_clean_keys_have_no_violations_until_broken(spark):
     broken = clean + [clean[0], (1, None, 0, 1.0, 1.0, 1.0, 1.0, 1.0)]
     rows = {(r.location_id, r.date): r.row_count for r in key_violations(weather_table(spark, broken), ["location_id", "date"]).collect()}
     assert rows == {(clean[0][0], clean[0][1]): 2, (1, None): 1}
+
+
+def test_loaded_files_hold_date_ranges(spark, scratch):
+    import pyarrow.parquet as pq
+
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"  # would write so few rows to one file
+    spark.conf.set(merging, "false")
+    answers = [answer(response_id=i, location_id=i, days=400, variables=[[1.0] * 400] * 6) for i in range(1, 300)]
+    loaded = loads.load_daily_weather(spark, spark.createDataFrame(answers, WEATHER_RESPONSES), f"w_{uuid.uuid4().hex[:8]}", scratch)
+    spark.conf.unset(merging)
+    spans = []
+    for path in loaded.inputFiles():
+        footer = pq.ParquetFile(path.removeprefix("file://")).metadata
+        stats = [footer.row_group(g).column(1).statistics for g in range(footer.num_row_groups)]
+        spans.append((min(s.min for s in stats), max(s.max for s in stats)))
+    first, last = min(s[0] for s in spans), max(s[1] for s in spans)
+    assert (last - first).days == 399
+    middle = first + dt.timedelta(days=200), first + dt.timedelta(days=230)
+    assert len(spans) >= 4 and sum(lo <= middle[1] and hi >= middle[0] for lo, hi in spans) <= 2
