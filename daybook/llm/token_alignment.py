@@ -30,6 +30,8 @@ from daybook.sources.tables import read_table
 CHUNK_CHARACTERS = 1 << 16
 # Fragments joined at once in each round.
 JOINED = 8
+# Documents whose alignments a task holds before it hands them on.
+TEXTS_AT_ONCE = 500
 # Documents whose pairs are looked up together.
 BLOCK_DOCUMENTS = 500
 # How the byte-level vocabulary splits a text before it merges bytes.
@@ -64,8 +66,9 @@ def _summed(pairs: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return pairs[first], np.add.reduceat(times[order], first)
 
 
-def _strings(count: int, end: str) -> np.ndarray:
-    return np.array([f"{i}{end}" for i in range(count)], object)
+def _strings(count: int, ends: str) -> np.ndarray:
+    """Every id followed by the first end, then every id followed by the second."""
+    return np.array([f"{i}{end}" for end in ends for i in range(count)], object)
 
 
 class Aligner:
@@ -81,14 +84,14 @@ class Aligner:
         self._a_sizes = np.zeros(max(ranks.values()) + 1, np.int64)
         self._a_sizes[list(ranks.values())] = [len(token) for token in ranks]
         self._b_sizes = np.array([len(token) for token in self._b_bytes])
-        self._a_names = _strings(len(self._a_sizes), ","), _strings(len(self._a_sizes), "|")
-        self._b_names = _strings(len(self._b_sizes), ","), _strings(len(self._b_sizes), ";")
+        self._a_names, self._b_names = _strings(len(self._a_sizes), ",|"), _strings(len(self._b_sizes), ",;")
 
     def align(self, text: str) -> Groups:
         """The groups of a text that stands between single spaces, or is whole."""
-        b = np.array(self._b.encode(text), np.int64)
-        if b"".join([self._b_bytes[i] for i in b]) != b" " + text.encode():
+        ids = self._b.encode(text)
+        if b"".join(map(self._b_bytes.__getitem__, ids)) != b" " + text.encode():
             return Groups(sizes=None)
+        b = np.array(ids, np.int64)
         a = np.array(self._a.encode_ordinary(" " + text), np.int64)  # these always spell the text
         a_ends, b_ends = np.cumsum(self._a_sizes[a]), np.cumsum(self._b_sizes[b])
         shared = a_ends[b_ends[np.searchsorted(b_ends, a_ends)] == a_ends]
@@ -102,9 +105,9 @@ class Aligner:
         # In a group's text the tokens of a come first.
         names = np.empty(len(a) + len(b), object)
         last = np.arange(len(a)) + 1 == a_upto[a_group]
-        names[np.arange(len(a)) + b_from[a_group]] = np.where(last, self._a_names[1][a], self._a_names[0][a])
+        names[np.arange(len(a)) + b_from[a_group]] = self._a_names[a + last * len(self._a_sizes)]
         last = np.arange(len(b)) + 1 == b_upto[b_group]
-        names[np.arange(len(b)) + a_upto[b_group]] = np.where(last, self._b_names[1][b], self._b_names[0][b])
+        names[np.arange(len(b)) + a_upto[b_group]] = self._b_names[b + last * len(self._b_sizes)]
         return Groups("".join(names.tolist())[:-1], np.array([len(a), len(b), len(shared)]), pairs, times)
 
 
@@ -224,8 +227,10 @@ def align_documents(documents: DataFrame, a_path: str | None = None, b_path: str
     def align(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = aligner()
         for frame in frames:
-            texts = zip(frame["doc_id"], frame["text"], strict=True)
-            yield _frame([_report(i, own.align(t) if t else Groups()) for i, t in texts], ALIGNED)
+            for at in range(0, len(frame), TEXTS_AT_ONCE):
+                part = frame.iloc[at : at + TEXTS_AT_ONCE]
+                texts = zip(part["doc_id"], part["text"], strict=True)
+                yield _frame([_report(i, own.align(t) if t else Groups()) for i, t in texts], ALIGNED)
 
     texts = documents.select("doc_id", whole_text().alias("text"))
     is_long = F.length("text") > CHUNK_CHARACTERS
