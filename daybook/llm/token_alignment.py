@@ -1,7 +1,8 @@
 """Alignment of two tokenizers over a corpus: which of their tokens stand for the same bytes.
 
 Places where tokens of both end cut a text into groups. A single space between two words always
-begins a group, because no token of either vocabulary crosses it. A stretch of a long text is a
+begins a group, because no token of either vocabulary crosses it; so each distinct word between such
+spaces is tokenized once. A stretch of a long text is a
 fragment: an open beginning, closed groups and an open end. Joining neighbouring fragments is
 associative, so tasks align the chunks of a long text and a tree of joins makes it whole.
 """
@@ -30,6 +31,8 @@ from daybook.sources.tables import read_table
 CHUNK_CHARACTERS = 1 << 16
 # Fragments joined at once in each round.
 JOINED = 8
+# Distinct words whose tokens a task remembers.
+WORDS_HELD = 200_000
 # Documents whose alignments a task holds before it hands them on.
 TEXTS_AT_ONCE = 500
 # Documents whose pairs are looked up together.
@@ -84,15 +87,43 @@ class Aligner:
         self._a_sizes = np.zeros(max(ranks.values()) + 1, np.int64)
         self._a_sizes[list(ranks.values())] = [len(token) for token in ranks]
         self._b_sizes = np.array([len(token) for token in self._b_bytes])
+        self._a_held: dict[str, bytes] = {}
+        self._b_held: dict[str, bytes | None] = {}
         self._a_names, self._b_names = _strings(len(self._a_sizes), ",|"), _strings(len(self._b_sizes), ",;")
 
+    def _learn(self, words: list[str]) -> None:
+        """Remember the tokens of new words. Those of b are None if they don't spell the word."""
+        # Words with blanks at an edge of their text can't stand in one row with others.
+        together = [word for word in words if word and not (word[0].isspace() or word[-1].isspace())]
+        row = " ".join(together)
+        ids = self._b.encode(row)
+        if together and b"".join(map(self._b_bytes.__getitem__, ids)) == b" " + row.encode():
+            ends = np.cumsum([len(word.encode()) + 1 for word in together])
+            for held, own, sizes in ((self._a_held, self._a.encode_ordinary(" " + row), self._a_sizes), (self._b_held, ids, self._b_sizes)):
+                own = np.array(own, np.int32)
+                packed, upto = own.tobytes(), (4 * (np.searchsorted(np.cumsum(sizes[own]), ends) + 1)).tolist()
+                held.update((word, packed[start:end]) for word, start, end in zip(together, [0, *upto], upto, strict=False))
+            words = set(words).difference(together)
+        for word in words:
+            ids = self._b.encode(word)
+            spelled = b"".join(map(self._b_bytes.__getitem__, ids)) == b" " + word.encode()
+            self._b_held[word] = np.array(ids, np.int32).tobytes() if spelled else None
+            self._a_held[word] = np.array(self._a.encode_ordinary(" " + word), np.int32).tobytes()
+
     def align(self, text: str) -> Groups:
         """The groups of a text that stands between single spaces, or is whole."""
-        ids = self._b.encode(text)
-        if b"".join(map(self._b_bytes.__getitem__, ids)) != b" " + text.encode():
+        words = _BETWEEN_WORDS.split(text)
+        if new := {word for word in words if word not in self._a_held}:
+            if len(self._a_held) > WORDS_HELD:
+                self._a_held.clear()
+                self._b_held.clear()
+                new = set(words)
+            self._learn(list(new))
+        b_ids = [self._b_held[word] for word in words]
+        if None in b_ids:
             return Groups(sizes=None)
-        b = np.array(ids, np.int64)
-        a = np.array(self._a.encode_ordinary(" " + text), np.int64)  # these always spell the text
+        a = np.frombuffer(b"".join(map(self._a_held.__getitem__, words)), np.int32).astype(np.int64)
+        b = np.frombuffer(b"".join(b_ids), np.int32).astype(np.int64)
         a_ends, b_ends = np.cumsum(self._a_sizes[a]), np.cumsum(self._b_sizes[b])
         shared = a_ends[b_ends[np.searchsorted(b_ends, a_ends)] == a_ends]
         a_group, b_group = np.searchsorted(shared, a_ends), np.searchsorted(shared, b_ends)
