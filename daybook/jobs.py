@@ -13,13 +13,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.operators.relational import key_violations
-from daybook.plans import campaigns, loads, monthly, responses, runs, series, weather
+from daybook.plans import campaigns, filling, forecasts, loads, monthly, responses, runs, series, weather
 from daybook.session import run_dir
 from daybook.sources.tables import read_table
 
 # As-of date and length of the trailing window the weather period reports cover.
 AS_OF = dt.date(2024, 4, 30)
 TRAILING_MONTHS = 2
+FORECAST_MONTH = dt.date(2024, 12, 1)
 
 
 def _ads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,6 +52,16 @@ def monthly_cost_concentration(spark: SparkSession, tables_dir: str) -> DataFram
     return campaigns.monthly_cost_concentration(_ads(spark, tables_dir))
 
 
+def campaign_cost_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each campaign will probably spend in December 2024, from what was known when it began."""
+    return forecasts.campaign_cost_forecast(_ads(spark, tables_dir), FORECAST_MONTH)
+
+
+def daily_weather_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every place and day of the stored weather, with missing temperatures and wind estimated."""
+    return filling.filled_weather(_weather(spark, tables_dir))
+
+
 def ad_load_and_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleans and loads the raw ad deliveries, then reports each campaign's months from the table."""
     loaded = runs.load_ads(spark, _ads(spark, tables_dir), "ad_stats_loaded", run_dir(spark, "ad_load_and_report"))
