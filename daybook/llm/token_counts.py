@@ -1,17 +1,16 @@
 """Token counts by a finite-state transducer compiled from a byte-pair vocabulary.
 
 Reading a text character by character, the transducer's transitions say how many tokens each
-character adds, or takes back when it merges earlier ones. Word borders bring it back to its start.
-So a chunk of text maps any state to one known state, but for what stands before its first border;
-such maps are composed by a parallel prefix scan.
+character adds, or takes back when it merges earlier ones. Word borders bring it back to its start. A chunk of
+text so maps each state to another one and a number of tokens; a parallel prefix scan composes the
+maps of a long text's chunks.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import pandas as pd
@@ -41,6 +40,8 @@ class _State(dict):
     """
 
     __slots__ = ("compiler", "starts")
+    # States are told apart by identity, whatever transitions are known.
+    __eq__, __hash__ = object.__eq__, object.__hash__
 
     def __init__(self, compiler: Transducer, starts: tuple) -> None:
         super().__init__()
@@ -100,6 +101,14 @@ class Transducer:
         grown = [(s + character, before, n + added) for s, before, n in starts if s + character in self._beginnings]
         return self._state((*grown, ("", last, 0))), added
 
+    def read(self, state: _State, text: str) -> Iterator[tuple[_State, int]]:
+        """The state after each character of a part of a word, and the tokens added so far."""
+        total = 0
+        for character in text:
+            state, added = state[character]
+            total += added
+            yield state, total
+
     def count(self, word: str) -> int:
         """Tokens of a word that begins with its spaces."""
         state, total = self.start, 0
@@ -109,15 +118,33 @@ class Transducer:
         return total
 
 
-@dataclass(frozen=True)
-class ChunkMap:
-    """What a chunk does to any state: ``head`` continues the word before it, then ``tokens`` are
-    complete, and ``tail`` is the open word that leads to its last state. Without a word border,
-    ``tail`` is None and the whole chunk is head."""
+# A state of the transducer, and whether the character before was a space.
+Place = tuple[_State, bool]
+
+
+class StateMap:
+    """Where a stretch of text leads from any place, and the tokens that it adds on the way.
+
+    ``read`` finds that for one place; each place is read from once.
+    """
+
+    def __init__(self, read: Callable[[Place], tuple[Place, int]]) -> None:
+        self._read, self._known = read, {}
+
+    def __call__(self, place: Place) -> tuple[Place, int]:
+        if place not in self._known:
+            self._known[place] = self._read(place)
+        return self._known[place]
 
-    head: str
-    tokens: int = 0
-    tail: str | None = None
+    def then(self, following: StateMap) -> StateMap:
+        """The map of this stretch and the ``following`` one together."""
+
+        def read(place: Place) -> tuple[Place, int]:
+            middle, tokens = self(place)
+            end, more = following(middle)
+            return end, tokens + more
+
+        return StateMap(read)
 
 
 class TokenCounter:
@@ -141,34 +168,41 @@ class TokenCounter:
             self._held[word] = count
         return count
 
-    def chunk_map(self, chunk: str) -> ChunkMap:
+    def chunk_map(self, chunk: str) -> StateMap:
+        """The map of a chunk, which is read once, from the start state.
+
+        From other states only its first word is read again, and only until both readings agree.
+        """
         words = _WORDS.findall(chunk)
         head = chunk[: len(chunk) - sum(map(len, words))]
-        # Spaces at the chunk's start may go on with spaces before it, so they are head as well.
-        if not head and words:
+        # Spaces at the chunk's start may go on with spaces before it, so their word is the head.
+        if not head:
             head, words = words[0], words[1:]
-        return ChunkMap(head, sum(map(self.word, words[:-1])), words[-1]) if words else ChunkMap(head)
-
-    def compose(self, first: ChunkMap, then: ChunkMap) -> ChunkMap:
-        """The map of two neighbouring chunks as one."""
-        if first.tail is None:
-            joined = self.chunk_map(first.head + then.head)
-        else:
-            inner = self.chunk_map(first.tail + then.head)
-            joined = ChunkMap(first.head, first.tokens, inner.head)
-            if inner.tail is not None:
-                joined = ChunkMap(first.head, first.tokens + self.word(inner.head) + inner.tokens, inner.tail)
-        if then.tail is None:
-            return joined
-        if joined.tail is None:
-            return ChunkMap(joined.head, then.tokens, then.tail)
-        return ChunkMap(joined.head, joined.tokens + self.word(joined.tail) + then.tokens, then.tail)
-
-    def scan(self, maps: list[ChunkMap]) -> list[ChunkMap]:
+        start, reading = self.transducer.start, list(self.transducer.read(self.transducer.start, head))
+        complete = sum(map(self.word, words[:-1]))
+        last = list(self.transducer.read(start, words[-1]))[-1] if words else None
+
+        def read(place: Place) -> tuple[Place, int]:
+            state, after_space = place
+            end, tokens = reading[-1]
+            if state is not start and (after_space or head[0] != _SPACE):
+                for (now, so_far), (same, usual) in zip(self.transducer.read(state, head), reading, strict=True):
+                    if now is same:
+                        tokens += so_far - usual
+                        break
+                else:
+                    end, tokens = now, so_far
+            if last:
+                end, tokens = last[0], tokens + complete + last[1]
+            return (end, chunk[-1] == _SPACE), tokens
+
+        return StateMap(read)
+
+    def scan(self, maps: list[StateMap]) -> list[StateMap]:
         """Maps of the text up to the end of each chunk, in a logarithmic number of parallel rounds."""
         apart = 1
         while apart < len(maps):
-            maps = maps[:apart] + [self.compose(a, b) for a, b in zip(maps, maps[apart:], strict=False)]
+            maps = maps[:apart] + [a.then(b) for a, b in zip(maps, maps[apart:], strict=False)]
             apart *= 2
         return maps
 
@@ -177,8 +211,10 @@ class TokenCounter:
         if not text:
             return [0]
         text = _SPACE + text.replace(" ", _SPACE)
+        if len(text) <= size:
+            return [sum(map(self.word, _WORDS.findall(text)))]
         maps = self.scan([self.chunk_map(text[at : at + size]) for at in range(0, len(text), size)])
-        return [self.word(m.head) + m.tokens + (self.word(m.tail) if m.tail else 0) for m in maps]
+        return [stretch((self.transducer.start, False))[1] for stretch in maps]
 
 
 def count_tokens(documents: DataFrame, model: str | None = None) -> DataFrame:

@@ -166,6 +166,17 @@ def test_chunks_do_not_change_token_counts():
         assert {counter.running_counts(text, size)[-1] for size in (1, 4, 7, 99)} == {len(library.encode(text))}
 
 
+def test_chunk_maps_hold_from_any_place():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    counter, pick = token_counts.TokenCounter(path), random.Random(8)
+    for _ in range(100):
+        a, b, c = ("".join(pick.choices("▁theinr", k=pick.randint(1, 12))) for _ in range(3))
+        first, second, third = map(counter.chunk_map, (a, b, c))
+        start = (counter.transducer.start, False)
+        whole = counter.chunk_map(a + b + c)(start)
+        assert first.then(second).then(third)(start) == first.then(second.then(third))(start) == whole
+
+
 PAGES = [
     (1, "http://a.example/x y", "<p>" + "equal words " * 100),
     (2, None, "<p>" + "equal words " * 100),
