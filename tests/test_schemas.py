@@ -42,6 +42,8 @@ EXPECTED = {
     "daily_weather_measure_gaps": "location_id bigint, date date, has_row boolean",
     "daily_weather_gap_requests": "location_id bigint, latitude double, longitude double, start_date date, end_date date, daily array<string>, wind_speed_unit string, timezone string",
     "daily_weather_revisions": "location_id bigint, measure string, compared bigint, changed bigint, lost bigint, gained bigint, mean_change double, largest_change double",
+    "daily_weather_filled": W + ", estimated array<string>",
+    "campaign_cost_forecast": "campaign_id bigint, last_month_cost decimal(28,2), expected_cost double",
     "weather_run_and_report": "location_id bigint, sunny_days bigint, warm_days bigint, extreme_days string",
 }
 
