@@ -85,18 +85,19 @@ class LineModel:
     def content_lines(self, scores: list[float]) -> list[bool]:
         """The best labels of a text's lines, whose features weigh ``scores`` for content."""
         (stay0, to1), (to0, stay1) = self.steps.tolist()
-        boilerplate, content, back = 0.0, 0.0, []
-        for score in scores:
+        if not scores:
+            return []
+        boilerplate, content, back = 0.0, scores[0], []
+        for score in scores[1:]:
             from_content = content + to0 > boilerplate + stay0, content + stay1 >= boilerplate + to1
             boilerplate, content = (
                 max(content + to0, boilerplate + stay0),
                 max(content + stay1, boilerplate + to1) + score,
             )
             back.append(from_content)
-        label, labels = content >= boilerplate, []
+        labels = [content >= boilerplate]
         for from_content in reversed(back):
-            labels.append(label)
-            label = from_content[label]
+            labels.append(from_content[labels[-1]])
         return labels[::-1]
 
 

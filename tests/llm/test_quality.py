@@ -1,5 +1,7 @@
 """What the line model learns from made-up texts."""
 
+import itertools
+
 import numpy as np
 
 from daybook.llm import quality
@@ -17,3 +19,17 @@ def test_lines_late_in_a_text_are_learned(spark):
     for text, content in ((good, True), (junk, False)):
         scores = (np.array(quality.described_lines(text)[0], float) @ model.weights).tolist()
         assert set(model.content_lines(scores)) == {content}
+
+
+def test_the_best_of_all_label_sequences_is_found():
+    random = np.random.default_rng(4)
+    for _ in range(100):
+        steps, scores = random.normal(0, 1, (2, 2)), random.normal(0, 1.5, random.integers(1, 8)).tolist()
+
+        def worth(labels):
+            moves = sum(steps[int(a), int(b)] for a, b in itertools.pairwise(labels))
+            return moves + sum(score for score, content in zip(scores, labels, strict=True) if content)
+
+        found = quality.LineModel(np.zeros(0), steps).content_lines(scores)
+        best = max(itertools.product([False, True], repeat=len(scores)), key=worth)
+        assert np.isclose(worth(found), worth(best))
