@@ -22,16 +22,23 @@ RANGES = [("temperature_2m_min", "temperature_2m_max"), ("apparent_temperature_m
 # How many days without any relation between measures are added to the observed ones, so that a
 # short table gives lines rather than chance relations.
 CAUTION_DAYS = 1.0
+# How many days one task fills, about: it sorts them several times, each with all its estimates.
+TASK_DAYS = 100_000
 
 
 def every_day(weather: DataFrame) -> DataFrame:
     """One row per location and calendar day of its stored span, with the day's greatest real measures.
 
-    The weather code is the least one. Rows without location or date are left out.
+    The weather code is the least one. Rows without location or date are left out. Places are dealt
+    to as many tasks as their days need, so a longer table makes more tasks, not larger ones.
     """
+    known = weather.where(F.col("location_id").isNotNull() & F.col("date").isNotNull())
+    span = F.datediff(F.max("date"), F.min("date")) + 1
+    spans = known.groupBy("location_id").agg(F.greatest(span, F.count(F.lit(1))).alias("days"))
+    tasks = (spans.agg(F.sum("days")).first()[0] or 0) // TASK_DAYS + weather.sparkSession.sparkContext.defaultParallelism
     greatest = [F.max(real(F.col(m).cast("double"))).alias(m) for m in ESTIMATED]
     stored = (
-        weather.where(F.col("location_id").isNotNull() & F.col("date").isNotNull())
+        known.repartition(tasks, "location_id")
         .groupBy(*DAILY_WEATHER_KEY)
         .agg(F.min(real(F.col("weather_code"))).cast("int").alias("weather_code"), *greatest)
     )

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from daybook.plans.filling import ESTIMATED, filled_weather
+from daybook.plans import filling
+from daybook.plans.filling import ESTIMATED, every_day, filled_weather
 from daybook.sources.tables import read_table
 from tests.test_loads import weather_table
 
@@ -63,3 +64,11 @@ def test_hidden_values_are_estimated_well(spark, data_root, measure):
     tested = judged.truth.notna() & line.notna()
     ours, straight = ((x - judged.truth)[tested].abs().mean() for x in (judged[measure], line))
     assert tested.sum() > 100 and ours <= straight * (1 if measure.startswith("wind") else 0.5)
+
+
+def test_more_days_make_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(filling, "TASK_DAYS", 100)
+    rows = [(place, D(2024, month, 1), 0, 10.0, 2.0, 9.0, 1.0, 3.0) for place in range(40) for month in (1, 12)]
+    days = every_day(weather_table(spark, rows))
+    assert days.count() == 40 * 336
+    assert days.rdd.getNumPartitions() >= 40 * 336 // 100
