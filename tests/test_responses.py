@@ -257,3 +257,23 @@ def test_request_coverage(spark):
     rows = {r.request_id: tuple(r)[2:] for r in responses.weather_request_coverage(reqs, answers).collect()}
     # request 11 asks for 09-03..09-05; its answer covers 09-02 and 09-03 only.
     assert rows == {10: (3, 2, 1, 2, 1), 11: (3, 1, 1, 1, 2), 12: (0, 0, 0, 0, 0)}
+
+
+def test_request_coverage_counts_shared_days_once_and_lists_no_days(spark):
+    reqs = spark.createDataFrame([
+        (10, 5, 59.9, 30.3, D(2024, 9, 3), D(2024, 9, 12), list(MEASURES), "ms", "Europe/Moscow", dt.datetime(2024, 9, 6)),
+        (11, 5, 59.9, 30.3, D(2024, 9, 3), D(2024, 9, 12), list(MEASURES), "ms", "Europe/Moscow", dt.datetime(2024, 9, 6)),
+    ], WEATHER_REQUESTS)
+    step, end = WEATHER_RESPONSES.fieldNames().index("interval_seconds"), WEATHER_RESPONSES.fieldNames().index("time_end")
+    every_third = list(answer(response_id=5, request_id=11))
+    every_third[step], every_third[end] = 3 * DAY, START + 9 * DAY
+    covered = responses.weather_request_coverage(reqs, frame(spark, [
+        answer(response_id=1, days=5),
+        answer(response_id=2, start=START + DAY, days=2),
+        answer(response_id=3, start=START + 4 * DAY, days=2),
+        answer(response_id=4, start=START + 8 * DAY, days=9),
+        tuple(every_third),
+    ]))
+    assert {r.request_id: (r.covered_days, r.missing_days) for r in covered.collect()} == {10: (8, 2), 11: (3, 7)}
+    # A row for each requested day would make long requests need much memory.
+    assert "sequence(start_date" not in covered._jdf.queryExecution().optimizedPlan().toString()
