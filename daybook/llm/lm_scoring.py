@@ -3,8 +3,8 @@
 Counts of words, subwords and symbol pairs cover all training documents. The few words that make up
 most of a corpus go to every task; the others are joined by a shuffle. The model mixes two
 probabilities of each word: that of its subwords by causal self-attention, and its frequency in texts
-of the kind seen so far. Attention is trained on a fixed share of all places in the corpus: first on
-a few from everywhere, then on the others by many tasks at once, whose weights are averaged.
+of the kind seen so far. Attention starts from a few places all over the corpus and then learns from
+every place, by tasks of equal size whose weights are averaged.
 """
 
 from __future__ import annotations
@@ -14,13 +14,14 @@ import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from itertools import batched
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm.attention_model import NOTHING, STRIDE, SYMBOLS, AttentionModel, SymbolTable, counted_pairs, windows
+from daybook.llm.attention_model import END, NOTHING, STRIDE, SYMBOLS, AttentionModel, SymbolTable, counted_pairs, windows
 from daybook.llm.common import checkpointed, whole_text
 from daybook.llm.word_groups import WordGroups
 from daybook.llm.word_ids import WordIds
@@ -32,15 +33,11 @@ FREQUENT_SHARE = 1 / 500_000
 # Passages from which the kinds of text are first told apart, before all texts are counted by kind.
 FIRST_PASSAGES = 2_000
 PASSAGE_CHARACTERS = 5_000
-# The share of all windows that attention learns from, and how many one task trains on. A corpus
-# with fewer is learned from whole.
-WINDOW_SHARE = 1 / 8
+# How many windows one task trains attention on, and from how many, about, it starts.
 TASK_WINDOWS = 40_000
-# The share of texts that weigh word frequencies against subwords, and how many at least.
-WEIGHING_SHARE = 1 / 32
-WEIGHING_TEXTS = 300
 COUNTED_AT_ONCE = 500_000
 END_WORD = b""  # ends every text; no word is empty
+PART_SYMBOLS = 16_000
 _TEXTS_AT_ONCE = 200
 
 
@@ -150,7 +147,7 @@ def train(documents: DataFrame, tokenizer: str, counts: DataFrame, frequent: dic
     groups = first_groups(documents, numbers, np.array(list(frequent.values()), float) / max(total, 1))
     model = TextModel(tokenizer, SymbolTable.of_counts(subwords), AttentionModel(), numbers, groups)
     first = min(1.0, TASK_WINDOWS * STRIDE / max(subwords.sum(), 1))
-    gathered = gather(documents, model, first, max(first, WINDOW_SHARE))
+    gathered = gather(documents, model, first)
 
     kinds, size = len(groups.prior), len(numbers) + 1
     model.attention.start_from(_collected(gathered.where("part = 'pairs'"), SYMBOLS**2).reshape(SYMBOLS, SYMBOLS))
@@ -158,45 +155,46 @@ def train(documents: DataFrame, tokenizer: str, counts: DataFrame, frequent: dic
     texts = _collected(gathered.where("part = 'texts'"), kinds)
     groups.learn(by_kind[:-1], by_kind.sum(axis=0), texts)
     train_attention(model.attention, gathered)
-    model.weight = frequency_weight(documents, model, frequent, int(texts.sum()))
+    model.weight = frequency_weight(documents, model, frequent)
     return model
 
 
-def gather(documents: DataFrame, model: TextModel, first: float, share: float) -> DataFrame:
-    """What training needs of all texts, stored: sums by ``part`` and number, and drawn windows.
+def gather(documents: DataFrame, model: TextModel, first: float) -> DataFrame:
+    """What training needs of all texts, stored: sums by ``part`` and number, and symbols.
 
-    The parts are symbol ``pairs``, ``words`` by kind of text, ``texts`` by kind, and the windows to
-    train on ``first`` and ``later``. Each window is drawn with the probability ``share``.
+    The parts are symbol ``pairs``, ``words`` by kind of text, ``texts`` by kind, the windows to start
+    from (``first``), each drawn with that probability, and the ``symbols`` of all texts. For the last
+    two, ``n`` counts windows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    schema = "part string, number long, n double, windows binary"
+    schema = "part string, number long, n double, packed binary"
 
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = shared.value
         words, size, kinds = WordIds(model.tokenizer), len(model.numbers) + 1, len(model.groups.prior)
         pairs, by_kind, texts = np.zeros(SYMBOLS**2), np.zeros(kinds * size), np.zeros(kinds)
-        drawn = {"first": [], "later": []}
         waiting, waits = [], 0
 
-        def packed(part: str) -> pd.DataFrame:
-            found = np.concatenate(drawn[part])
-            drawn[part].clear()
-            return pd.DataFrame({"part": [part], "number": [0], "n": [float(len(found))], "windows": [found.tobytes()]})
+        def packed(part: str, count: int, values: bytes) -> pd.DataFrame:
+            return pd.DataFrame({"part": [part], "number": [0], "n": [float(count)], "packed": [values]})
 
         for batch in batches:
             for at in range(0, len(batch), _TEXTS_AT_ONCE):
                 own = [text_words(t) for t in batch["text"].iloc[at : at + _TEXTS_AT_ONCE]]
                 words.learn([text[:-1] for text in own])
                 ids = [b"".join([words.ids[w] for w in text[:-1]]) for text in own]
-                seen, following = windows([model.symbols.symbol[np.frombuffer(i, "<u4")] for i in ids])
+                symbols = [model.symbols.symbol[np.frombuffer(i, "<u4")] for i in ids]
+                seen, following = windows(symbols)
                 pairs += counted_pairs(seen, following)
                 # Draws depend on the text alone, so a repeated task draws the same windows.
                 draw = np.concatenate([np.random.default_rng(zlib.crc32(i)).random(len(i) // 4 // STRIDE + 1) for i in ids])
-                both = np.hstack([seen, following]).astype(np.uint8)
-                for part, chosen in (("first", draw < first), ("later", (draw >= first) & (draw < share))):
-                    drawn[part].append(both[chosen])
-                    if sum(map(len, drawn[part])) >= TASK_WINDOWS // 10:
-                        yield packed(part)
+                if (draw < first).any():
+                    chosen = np.hstack([seen, following])[draw < first].astype(np.uint8)
+                    yield packed("first", len(chosen), chosen.tobytes())
+                # Long texts are parted, so that tasks can share them; each part starts anew.
+                parts = [own[i : i + PART_SYMBOLS] for own in symbols for i in range(0, len(own) + 1, PART_SYMBOLS)]
+                for some in batched(parts, _TEXTS_AT_ONCE):
+                    yield packed("symbols", sum(len(x) // STRIDE + 1 for x in some), _joined(some))
                 for text in own:
                     numbers = np.array([model.numbers.get(w, -1) for w in text])
                     kind = model.groups.group_of(numbers)
@@ -209,74 +207,74 @@ def gather(documents: DataFrame, model: TextModel, first: float, share: float) -
         if waiting:
             by_kind += np.bincount(np.concatenate(waiting), minlength=len(by_kind))
         for part, values in (("pairs", pairs), ("words", by_kind), ("texts", texts)):
-            yield _numbered(values).assign(part=part, windows=None)[["part", "number", "n", "windows"]]
-        for part in drawn:
-            if any(map(len, drawn[part])):
-                yield packed(part)
+            yield _numbered(values).assign(part=part, packed=None)[["part", "number", "n", "packed"]]
 
     folder = run_dir(documents.sparkSession, "lm_training")
     documents.select(whole_text().alias("text")).mapInPandas(collect, schema).write.parquet(folder)
     return documents.sparkSession.read.schema(schema).parquet(folder)
 
 
-def _unpacked(blobs: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    both = np.frombuffer(b"".join(blobs), np.uint8).reshape(-1, 3 * STRIDE).astype(np.int64)
-    return both[:, : 2 * STRIDE], both[:, 2 * STRIDE :]
+def _joined(texts: Iterable[np.ndarray]) -> bytes:
+    """The texts' symbols, each text followed by its end."""
+    return b"".join(text.astype(np.uint8).tobytes() + bytes([END]) for text in texts)
+
+
+def _parted(joined: bytes) -> list[np.ndarray]:
+    return [np.frombuffer(text, np.uint8) for text in joined.split(bytes([END]))[:-1]]
 
 
 def train_attention(attention: AttentionModel, gathered: DataFrame) -> None:
-    """Train on the first windows here, then go on with the later ones in tasks of equal size.
+    """Train on the first windows here, then go on with all windows in tasks of equal size.
 
     The tasks' weights are averaged by their numbers of windows.
     """
-    seen, following = _unpacked(bytes(row.windows) for row in gathered.where("part = 'first'").select("windows").orderBy(F.xxhash64("windows")).collect())
-    if len(seen):
-        attention.fit(seen, following)
-    later = gathered.where("part = 'later'").select("windows")
-    count = gathered.where("part = 'later'").agg(F.sum("n")).first()[0]
-    if not count:
+    first = gathered.where("part = 'first'").select("packed").orderBy(F.xxhash64("packed")).collect()
+    if not first:
         return
+    both = np.frombuffer(b"".join(bytes(row.packed) for row in first), np.uint8).reshape(-1, 3 * STRIDE).astype(np.int64)
+    attention.fit(both[:, : 2 * STRIDE], both[:, 2 * STRIDE :])
+    symbols = gathered.where("part = 'symbols'")
+    count = symbols.agg(F.sum("n")).first()[0]
     shared = gathered.sparkSession.sparkContext.broadcast(attention)
 
     def go_on(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen, following = _unpacked(bytes(blob) for batch in batches for blob in batch["windows"])
-        if len(seen):
+        texts = [text for batch in batches for joined in batch["packed"] for text in _parted(bytes(joined))]
+        if texts:
+            seen, following = windows(texts)
             own = AttentionModel()
             own.weights = {name: x.copy() for name, x in shared.value.weights.items()}
             own.fit(seen, following, steps=len(seen) // 128 + 1, rate=0.003)
             flat = np.concatenate([x.ravel() for x in own.weights.values()]).astype(float)
             yield pd.DataFrame({"number": np.arange(len(flat)), "n": flat * (len(seen) / count)})
 
-    tasks = later.repartition(int(count // TASK_WINDOWS) + 1)
+    tasks = symbols.select("packed").repartition(int(count // TASK_WINDOWS) + 1)
     sizes = [x.size for x in attention.weights.values()]
     flat = _collected(tasks.mapInPandas(go_on, "number long, n double"), sum(sizes))
     for x, part in zip(attention.weights.values(), np.split(flat, np.cumsum(sizes)[:-1]), strict=True):
         x[:] = part.reshape(x.shape)
 
 
-def frequency_weight(documents: DataFrame, model: TextModel, frequent: dict[bytes, int], texts: int) -> float:
+def frequency_weight(documents: DataFrame, model: TextModel, frequent: dict[bytes, int]) -> float:
     """The weight of word frequencies, in hundredths, that suits new texts best.
 
-    Judged on a share of the ``texts`` documents. Each word is left out of its own count, so a word
-    seen once counts as new.
+    Judged on all ``documents``. Each word is left out of its own count, so a word seen once counts
+    as new.
     """
-    share = max(WEIGHING_SHARE, WEIGHING_TEXTS / max(texts, 1))
-    chosen = documents.where(F.pmod(F.xxhash64("doc_id", F.lit("weight")), F.lit(1 << 20)) < int(share * (1 << 20)))
     shared = documents.sparkSession.sparkContext.broadcast((replace(model, weight=0.5), frequent))
     weights = np.arange(1, 100) / 100
 
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model, frequent = shared.value
         words, fit = WordIds(model.tokenizer), np.zeros(100)
-        for text in (text_words(t) for batch in batches for t in batch["text"]):
-            ((by_subwords, by_frequency),) = model.word_logs(words, [text])
-            counts = np.array([max(frequent.get(w, 1), 1) for w in text])
-            gain = np.exp(np.minimum(by_frequency - by_subwords, 600)) * (counts - 1) / counts
-            for weight, place in zip(weights, range(1, 100), strict=True):
-                fit[place] += np.log(1 - weight + weight * gain).sum()
+        for some in batched((text_words(t) for batch in batches for t in batch["text"]), _TEXTS_AT_ONCE):
+            for text, (by_subwords, by_frequency) in zip(some, model.word_logs(words, some), strict=True):
+                counts = np.array([max(frequent.get(w, 1), 1) for w in text])
+                gain = np.exp(np.minimum(by_frequency - by_subwords, 600)) * (counts - 1) / counts
+                for weight, place in zip(weights, range(1, 100), strict=True):
+                    fit[place] += np.log(1 - weight + weight * gain).sum()
         yield _numbered(fit)
 
-    fit = _collected(chosen.select(whole_text().alias("text")).mapInPandas(judge, "number long, n double"), 100)
+    fit = _collected(documents.select(whole_text().alias("text")).mapInPandas(judge, "number long, n double"), 100)
     return float(weights[np.argmax(fit[1:])]) if fit.any() else model.weight
 
 

@@ -309,3 +309,21 @@ def test_language_model_learns_from_all_of_every_text(spark, monkeypatch):
     assert len(set(model.symbols.symbol[ids])) == len(set(ids)) and model.symbols.symbol[ids].max() < 112
     ((by_subwords, _),) = model.word_logs(lm_scoring.WordIds(path), [lm_scoring.text_words("zurg wib " * 50)])
     assert by_subwords[20:-1].mean() > np.log(0.25)
+
+
+def test_attention_learns_from_every_place_whatever_the_size(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "TASK_WINDOWS", 20)
+    learned, train_attention = [], lm_scoring.train_attention
+
+    def watched(attention, gathered):
+        learned.append(gathered.where("part = 'symbols'").selectExpr("sum(length(packed))").first()[0])
+        train_attention(attention, gathered)
+
+    monkeypatch.setattr(lm_scoring, "train_attention", watched)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    for size in (2, 60):
+        documents = spark.createDataFrame([(i, f"tan rek {i} lom " * 40) for i in range(size)], "doc_id long, text string")
+        counts = lm_scoring.count_words(documents)
+        frequent = {bytes(r.word): r.n for r in counts.collect()}
+        lm_scoring.train(documents, path, counts, frequent, sum(frequent.values()))
+        assert learned.pop() == lm_scoring.count_subwords(counts, path).sum() + size
