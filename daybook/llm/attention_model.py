@@ -2,6 +2,8 @@
 
 Frequent ids are symbols of their own; the others share symbols by frequency and keep their share
 within it. The next symbol follows from the last one and from what attention gathers before it.
+It is foretold in two steps, first its class of 16 symbols, then itself within that class, so that
+each place takes 24 exponentials instead of 128.
 """
 
 from __future__ import annotations
@@ -16,13 +18,18 @@ END, NOTHING = 0, SYMBOLS - 1  # the text's end, which also starts it; and what
 WIDTH = 16
 # A window scores its last half; the first half is context that the window before has scored.
 STRIDE = 16
+CLASS = 16  # symbols foretold together
+CLASSES = SYMBOLS // CLASS
 _DISTANCE = np.arange(STRIDE)[:, None] + STRIDE - np.arange(2 * STRIDE)
-_AHEAD = np.where(_DISTANCE < 0, np.float32(-1e9), np.float32(0))
+_REACH = np.maximum(_DISTANCE, 0)
 
 
 @dataclass
 class SymbolTable:
-    """``symbol`` of each id, and the log ``share`` that an id has of its symbol."""
+    """``symbol`` of each id, and the log ``share`` that an id has of its symbol.
+
+    The number after the last id stands for the text's end.
+    """
 
     symbol: np.ndarray
     share: np.ndarray
@@ -36,7 +43,8 @@ class SymbolTable:
         mass = np.cumsum(counts[rest] + 0.1)
         symbol[rest] = SINGLE + np.minimum(mass / mass[-1] * (NOTHING - SINGLE), NOTHING - SINGLE - 1).astype(np.int64)
         smooth = counts + 0.1
-        return cls(symbol, np.log(smooth / np.bincount(symbol, smooth, SYMBOLS)[symbol]))
+        share = np.log(smooth / np.bincount(symbol, smooth, SYMBOLS)[symbol])
+        return cls(np.append(symbol, END), np.append(share, 0.0))
 
 
 def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -57,9 +65,29 @@ def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.hstack([halves[places - 1], halves[places]]), following
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    e = np.exp(x - x.max(axis=-1, keepdims=True))
-    return e / e.sum(axis=-1, keepdims=True)
+def _attended(strength: np.ndarray, least: float) -> np.ndarray:
+    """Exponentials in proportion, free of overflow and never 0."""
+    return np.exp(np.maximum(strength - strength.max(axis=-1, keepdims=True), np.float32(least)))
+
+
+class _Foretold:
+    """The next symbols' classes and places within them, as the model foretells them.
+
+    Places are kept in the ``order`` of the classes that follow, as each class has its own table.
+    """
+
+    def __init__(self, w: dict[str, np.ndarray], now: np.ndarray, gathered: np.ndarray, following: np.ndarray) -> None:
+        self.order = np.argsort((following // CLASS).astype(np.uint8), kind="stable")
+        self.now, self.gathered = now[self.order], gathered[self.order]
+        self.group, self.member = np.divmod(following[self.order], CLASS)
+        ends = np.cumsum(np.bincount(self.group, minlength=CLASSES)).tolist()
+        self.blocks = [(slice(a, b), slice(c * CLASS, (c + 1) * CLASS)) for c, (a, b) in enumerate(zip([0, *ends], ends, strict=False)) if a < b]
+        self.groups = w["class_last"].take(self.now, axis=0)
+        self.groups += self.gathered @ w["class_out"]
+        self.members = w["last"].reshape(-1, CLASS).take(self.now * CLASSES + self.group, axis=0)
+        for places, own in self.blocks:
+            self.members[places] += self.gathered[places] @ w["out"][:, own]
+        self.rows = np.arange(len(now))
 
 
 class AttentionModel:
@@ -78,37 +106,53 @@ class AttentionModel:
             "distance": np.zeros(2 * STRIDE, np.float32),
             "out": table(WIDTH, SYMBOLS, scale=0.1),
             "last": np.zeros((SYMBOLS, SYMBOLS), np.float32),
+            "class_out": table(WIDTH, CLASSES, scale=0.1),
+            "class_last": np.zeros((SYMBOLS, CLASSES), np.float32),
         }
 
-    def _forward(self, seen: np.ndarray) -> tuple[np.ndarray, ...]:
-        w, now = self.weights, seen[:, STRIDE:]
-        q, k, v = w["query"][now], w["key"][seen], w["value"][seen]
-        blank = np.where(seen == NOTHING, np.float32(-1e9), np.float32(0))[:, None, :]
-        attention = _softmax(q @ k.transpose(0, 2, 1) + w["distance"][np.maximum(_DISTANCE, 0)] + _AHEAD + blank)
-        gathered = attention @ v
-        return q, k, v, attention, gathered, w["last"][now] + gathered @ w["out"]
+    def _strengths(self) -> tuple[np.ndarray, np.ndarray]:
+        """How strongly each symbol attends to each other one, and each place of a window to each."""
+        by_symbol = _attended(self.weights["query"] @ self.weights["key"].T, -60)
+        by_symbol[:, NOTHING] = 0
+        return by_symbol, np.where(_DISTANCE < 0, np.float32(0), _attended(self.weights["distance"], -20)[_REACH])
+
+    def _attend(self, seen: np.ndarray, strengths: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, ...]:
+        """Per place of the windows: symbol pairs, attention to what was seen, its values, their mean."""
+        by_symbol, by_distance = strengths
+        pairs = seen[:, STRIDE:, None] * SYMBOLS + seen[:, None, :]
+        attention = by_symbol.ravel().take(pairs, mode="clip")
+        attention *= by_distance
+        attention /= (attention @ np.ones(2 * STRIDE, np.float32))[..., None]
+        values = self.weights["value"].take(seen, axis=0)
+        return pairs, attention, values, attention @ values
 
     def log_shares(self, seen: np.ndarray, following: np.ndarray, at_once: int = 128) -> np.ndarray:
         """The log probability of the next symbol at every scored place of the windows."""
-        found = np.empty(following.shape, np.float32)
+        found, strengths = np.empty(following.size, np.float32), self._strengths()
         for i in range(0, len(seen), at_once):
-            logits = self._forward(seen[i : i + at_once])[-1]
-            chosen = np.take_along_axis(logits, following[i : i + at_once, :, None], -1)[..., 0]
+            some = seen[i : i + at_once]
+            gathered = self._attend(some, strengths)[-1].reshape(-1, WIDTH)
+            told = _Foretold(self.weights, some[:, STRIDE:].ravel(), gathered, following[i : i + at_once].ravel())
+            chosen = told.groups[told.rows, told.group] + told.members[told.rows, told.member]
             # Trained scores are far from the range in which their exponentials overflow.
-            found[i : i + at_once] = chosen - np.log(np.exp(logits, out=logits).sum(axis=-1))
-        return found
+            both = np.exp(told.groups).sum(axis=-1) * np.exp(told.members).sum(axis=-1)
+            found[i * STRIDE + told.order] = chosen - np.log(both)
+        return found.reshape(following.shape)
 
     def start_from(self, pairs: np.ndarray) -> None:
         """Let the last symbol foretell the next as often as the counted ``pairs`` say."""
         overall = (pairs.sum(axis=0) + 0.1) / (pairs.sum() + 0.1 * SYMBOLS)
-        self.weights["last"][:] = np.log((pairs + 20 * overall) / (pairs.sum(axis=1, keepdims=True) + 20))
+        shares = (pairs + 20 * overall) / (pairs.sum(axis=1, keepdims=True) + 20)
+        classes = shares.reshape(SYMBOLS, CLASSES, CLASS).sum(axis=-1)
+        self.weights["class_last"][:] = np.log(classes)
+        self.weights["last"][:] = np.log(shares / classes.repeat(CLASS, axis=1))
 
     def fit(self, seen: np.ndarray, following: np.ndarray, steps: int = 300, batch: int = 128, rate: float = 0.01) -> None:
-        """Train by Adam on random windows, from the present weights on."""
+        """Train by Adam on the windows in random order, again and again, from the present weights on."""
         w, random = self.weights, np.random.default_rng(2)
         state = {name: (np.zeros_like(x), np.zeros_like(x)) for name, x in w.items()}
-        for step in range(1, steps + 1):
-            chosen = random.integers(0, len(seen), batch)
+        order = np.resize(random.permutation(len(seen)), (steps, batch))
+        for step, chosen in enumerate(order, 1):
             for name, slope in self._slopes(seen[chosen], following[chosen]).items():
                 mean, square = state[name]
                 mean += 0.1 * (slope - mean)
@@ -118,22 +162,35 @@ class AttentionModel:
 
     def _slopes(self, seen: np.ndarray, following: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean negative log probability."""
-        q, k, v, attention, gathered, logits = self._forward(seen)
-        real = (following != NOTHING)[..., None]
-        error = _softmax(logits)
-        np.put_along_axis(error, following[..., None], np.take_along_axis(error, following[..., None], -1) - 1, -1)
-        error = np.where(real, error, 0) / max(real.sum(), 1)
-        to_gathered = error @ self.weights["out"].T
-        to_attention = to_gathered @ v.transpose(0, 2, 1)
-        to_score = attention * (to_attention - (attention * to_attention).sum(axis=-1, keepdims=True))
-        now = seen[:, STRIDE:]
+        w = self.weights
+        pairs, attention, values, gathered = self._attend(seen, self._strengths())
+        told = _Foretold(w, seen[:, STRIDE:].ravel(), gathered.reshape(-1, WIDTH), following.ravel())
+        real = told.group * CLASS + told.member != NOTHING
+        part = (real / max(real.sum(), 1)).astype(np.float32)
+        for error, right in ((told.groups, told.group), (told.members, told.member)):
+            np.exp(error, out=error)
+            error *= (part / error.sum(axis=-1))[:, None]
+            error[told.rows, right] -= part
+        sorted_back, out = told.groups @ w["class_out"].T, np.zeros_like(w["out"])
+        for places, own in told.blocks:
+            sorted_back[places] += told.members[places] @ w["out"][:, own].T
+            out[:, own] = told.gathered[places].T @ told.members[places]
+        to_gathered = np.empty_like(sorted_back)
+        to_gathered[told.order] = sorted_back
+        to_gathered = to_gathered.reshape(gathered.shape)
+        to_score = to_gathered @ values.transpose(0, 2, 1)
+        to_score -= np.einsum("ijk,ijk->ij", to_gathered, gathered)[..., None]
+        to_score *= attention
+        by_pair = np.bincount(pairs.ravel(), to_score.ravel(), SYMBOLS**2).reshape(SYMBOLS, SYMBOLS).astype(np.float32)
         return {
-            "query": _by_symbol(now, to_score @ k),
-            "key": _by_symbol(seen, to_score.transpose(0, 2, 1) @ q),
-            "value": _by_symbol(seen, attention.transpose(0, 2, 1) @ to_gathered),
-            "distance": np.bincount(np.maximum(_DISTANCE, 0).ravel(), to_score.sum(axis=0).ravel(), 2 * STRIDE).astype(np.float32),
-            "out": gathered.reshape(-1, WIDTH).T @ error.reshape(-1, SYMBOLS),
-            "last": (np.eye(SYMBOLS, dtype=np.float32)[now.ravel()].T @ error.reshape(-1, SYMBOLS)),
+            "query": by_pair @ w["key"],
+            "key": by_pair.T @ w["query"],
+            "value": _summed(seen.ravel(), attention.transpose(0, 2, 1) @ to_gathered, SYMBOLS),
+            "distance": np.bincount(_REACH.ravel(), to_score.sum(axis=0).ravel(), 2 * STRIDE).astype(np.float32),
+            "out": out,
+            "last": _summed(told.now * CLASSES + told.group, told.members, SYMBOLS * CLASSES).reshape(SYMBOLS, SYMBOLS),
+            "class_out": told.gathered.T @ told.groups,
+            "class_last": _summed(told.now, told.groups, SYMBOLS),
         }
 
 
@@ -142,6 +199,8 @@ def counted_pairs(seen: np.ndarray, following: np.ndarray) -> np.ndarray:
     return np.bincount((seen[:, STRIDE:] * SYMBOLS + following)[following != NOTHING], minlength=SYMBOLS**2)
 
 
-def _by_symbol(symbols: np.ndarray, slopes: np.ndarray) -> np.ndarray:
-    flat, rows = symbols.ravel(), slopes.reshape(-1, slopes.shape[-1])
-    return np.stack([np.bincount(flat, column, SYMBOLS) for column in rows.T], axis=1).astype(np.float32)
+def _summed(keys: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    """The sum of the rows of each key."""
+    width = rows.shape[-1]
+    places = keys[:, None] * width + np.arange(width)
+    return np.bincount(places.ravel(), rows.ravel(), size * width).reshape(size, width).astype(np.float32)

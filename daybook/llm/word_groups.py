@@ -46,5 +46,5 @@ class WordGroups:
         logs = np.where(known, self.logs[words] if len(self.logs) else 0.0, self.others)
         seen = np.where(known, logs, 0.0)
         so_far = self.prior + np.vstack([np.zeros(len(self.prior)), np.cumsum(seen, axis=0)[:-1]])
-        so_far -= np.logaddexp.reduce(so_far, axis=1, keepdims=True)
-        return np.log(np.exp(so_far + logs).sum(axis=1))
+        belongs = np.exp(so_far - so_far.max(axis=1, keepdims=True))
+        return np.log((belongs * np.exp(logs)).sum(axis=1) / belongs.sum(axis=1))

@@ -33,8 +33,9 @@ class WordIds:
         """Make ``ids`` hold every word of the texts, as unsigned 32-bit numbers."""
         if len(self.ids) > WORDS_HELD:
             self.ids.clear()
-        for word in set().union(*texts) - self.ids.keys():
-            self.ids[word] = self._word(word.decode())
+        for word in set().union(*texts):
+            if word not in self.ids:
+                self.ids[word] = self._word(word.decode())
 
     def _word(self, word: str) -> bytes:
         lower = word.lower()
@@ -43,7 +44,7 @@ class WordIds:
         if stem.isalpha() and max(stem) < "\u0250":
             key = stem.encode()
             if (ids := self.ids.get(key)) is None:
-                signs = key.decode("latin-1").translate(_BYTE_SIGNS)
+                signs = stem if stem.isascii() else key.decode("latin-1").translate(_BYTE_SIGNS)
                 ids = self.ids[key] = array("I", [token.id for token in self._model.tokenize(signs)]).tobytes()
             if len(stem) == len(lower):
                 return ids

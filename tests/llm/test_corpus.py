@@ -27,6 +27,7 @@ from daybook.llm import (
     toxicity,
     warc,
 )
+from daybook.llm.attention_model import SYMBOLS, AttentionModel, windows
 from daybook.llm.components import component_roots
 from daybook.llm.word_groups import WordGroups
 
@@ -296,6 +297,34 @@ def test_frequent_and_other_words_share_one_whole():
     assert after.sum() == pytest.approx(1) and after[-1] == pytest.approx(0.3, abs=0.05)
 
 
+def test_attention_trains_on_every_window(monkeypatch):
+    seen, following = windows([np.arange(1, 100)] * 60)
+    seen[:, 0] = np.arange(len(seen))
+    met, slopes = set(), AttentionModel._slopes
+
+    def watched(model, some, after):
+        met.update(some[:, 0].tolist())
+        return slopes(model, np.minimum(some, 99), after)
+
+    monkeypatch.setattr(AttentionModel, "_slopes", watched)
+    AttentionModel().fit(seen, following, steps=len(seen) // 128 + 1)
+    assert met == set(range(len(seen)))
+
+
+def test_shares_of_all_next_symbols_add_up_to_one():
+    model, (seen, following) = AttentionModel(), windows([np.arange(1, 16) * 7])
+    model.fit(seen, following, steps=3)
+    shares = [np.exp(model.log_shares(seen, np.full_like(following, symbol))) for symbol in range(SYMBOLS)]
+    assert np.sum(shares, axis=0) == pytest.approx(np.ones(following.shape), abs=1e-5)
+
+
+def test_weight_of_frequencies_suits_the_words():
+    gains = np.zeros(lm_scoring.weight_logs().shape[1])
+    # Frequency says nothing of 30 words in 100 and is far more certain of the others.
+    gains[0], gains[-1] = 30, 70
+    assert lm_scoring.WEIGHTS[np.argmax(lm_scoring.weight_logs() @ gains)] == pytest.approx(0.7)
+
+
 def test_language_model_learns_from_all_of_every_text(spark, monkeypatch):
     monkeypatch.setattr(lm_scoring, "TASK_WINDOWS", 500)
     # A made-up corpus whose second language stands only at the end of long texts.
