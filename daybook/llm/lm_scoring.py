@@ -38,6 +38,8 @@ PASSAGE_CHARACTERS = 5_000
 # How many windows one task trains attention on, and from how many, about, it starts.
 TASK_WINDOWS = 40_000
 COUNTED_AT_ONCE = 500_000
+# Distinct words whose ids a task remembers, fewer than usual as it holds the model as well.
+WORDS_HELD = 400_000
 END_WORD = b""  # ends every text; no word is empty
 PART_SYMBOLS = 16_000
 _TEXTS_AT_ONCE = 200
@@ -92,9 +94,8 @@ class TextModel:
         places: defaultdict[bytes, int] = defaultdict()
         places.default_factory = places.__len__
         at = np.fromiter(map(places.__getitem__, chain.from_iterable(texts)), np.int64)
-        words.learn([[*places]])
         end = np.array([words.size], "<u4").tobytes()
-        each = [words.ids[word] if word else end for word in places]
+        each = [ids if word else end for word, ids in zip(places, words.of([*places]), strict=True)]
         sizes = np.array([len(ids) // 4 for ids in each], np.int64)
         starts, lengths = np.cumsum(sizes) - sizes, sizes[at]
         ends = np.cumsum(lengths)
@@ -125,12 +126,10 @@ def count_subwords(counts: DataFrame, tokenizer: str) -> np.ndarray:
     """How often the counted words have each subword id."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = WordIds(tokenizer)
+        words = WordIds(tokenizer, WORDS_HELD)
         found = np.zeros(words.size)
         for batch in batches:
-            own = [bytes(word) for word in batch["word"]]
-            words.learn([own])
-            each = [words.ids[word] for word in own]
+            each = words.of(map(bytes, batch["word"]))
             times = np.repeat(batch["n"].to_numpy(), [len(ids) // 4 for ids in each])
             found += np.bincount(np.frombuffer(b"".join(each), "<u4"), times, words.size)
         yield _numbered(found)
@@ -192,7 +191,7 @@ def gather(documents: DataFrame, model: TextModel, first: float) -> DataFrame:
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        words, size, kinds = WordIds(model.tokenizer), len(model.numbers) + 1, len(model.groups.prior)
+        words, size, kinds = WordIds(model.tokenizer, WORDS_HELD), len(model.numbers) + 1, len(model.groups.prior)
         pairs, by_kind, texts = np.zeros(SYMBOLS**2), np.zeros(kinds * size), np.zeros(kinds)
         waiting, waits = [], 0
 
@@ -304,7 +303,7 @@ def score_documents(documents: DataFrame, tokenizer: str | None = None) -> DataF
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, model = shared.value
-        words, base_logs, by_gain = WordIds(path), np.log10(counts + 1), weight_logs()
+        words, base_logs, by_gain = WordIds(path, WORDS_HELD), np.log10(counts + 1), weight_logs()
         # Each word is left out of its own count, so a word seen once counts as new.
         others = np.log(np.maximum(counts - 1, 1e-300) / counts)
         for batch in batches:

@@ -1,8 +1,12 @@
 """How tightly sequences are filled, and that no piece is lost or overlaps another."""
 
+import os
+
 import numpy as np
+from tokenizers import Tokenizer
 
 from daybook.llm import packing
+from daybook.llm.word_ids import WordIds
 
 
 def fewest_bins(lengths, capacity):
@@ -45,3 +49,18 @@ def test_merged_groups_fill_their_sequences(spark):
     before = placed.groupby("sequence_id").length.cumsum() - placed.length
     assert (placed.offset == before).all() and placed.groupby("sequence_id").length.sum().max() <= 2048
     assert placed.sequence_id.nunique() <= 1.01 * lengths.sum() / 2048 + 1
+
+
+def test_words_with_final_signs_are_read_as_letters_and_signs(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    # Made-up words, with a special token and marks that join the letter before them.
+    letters = ["Harbour", "ÉTÉ", "straße", "it's", "x1", "H\u0331", "<|endoftext|>", "ПРИВЕТ"]
+    texts = [f"{word}{end} {word.lower()}" for word in letters for end in ("", ".", "!!", "###", ".'", "'", "|>", "_*")]
+    tokenizer = Tokenizer.from_file(path)
+    right = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in WordIds(path).encode(texts)] == right
+
+    whole, find = [], WordIds._whole
+    monkeypatch.setattr(WordIds, "_whole", lambda words, text: whole.append(text) or find(words, text))
+    WordIds(path).encode(["Harbour!! garden!! été!! harbour!!"])
+    assert whole == ["!!"]
