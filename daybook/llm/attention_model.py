@@ -135,7 +135,7 @@ class AttentionModel:
             told = _Foretold(self.weights, some[:, STRIDE:].ravel(), gathered, following[i : i + at_once].ravel())
             chosen = told.groups[told.rows, told.group] + told.members[told.rows, told.member]
             # Trained scores are far from the range in which their exponentials overflow.
-            both = np.exp(told.groups).sum(axis=-1) * np.exp(told.members).sum(axis=-1)
+            both = _row_sums(np.exp(told.groups)) * _row_sums(np.exp(told.members))
             found[i * STRIDE + told.order] = chosen - np.log(both)
         return found.reshape(following.shape)
 
@@ -169,7 +169,7 @@ class AttentionModel:
         part = (real / max(real.sum(), 1)).astype(np.float32)
         for error, right in ((told.groups, told.group), (told.members, told.member)):
             np.exp(error, out=error)
-            error *= (part / error.sum(axis=-1))[:, None]
+            error *= (part / _row_sums(error))[:, None]
             error[told.rows, right] -= part
         sorted_back, out = told.groups @ w["class_out"].T, np.zeros_like(w["out"])
         for places, own in told.blocks:
@@ -199,6 +199,11 @@ def counted_pairs(seen: np.ndarray, following: np.ndarray) -> np.ndarray:
     return np.bincount((seen[:, STRIDE:] * SYMBOLS + following)[following != NOTHING], minlength=SYMBOLS**2)
 
 
+def _row_sums(rows: np.ndarray) -> np.ndarray:
+    """The sum of each row; for short rows a product is faster than ``sum``."""
+    return rows @ np.ones(rows.shape[-1], rows.dtype)
+
+
 def _summed(keys: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
     """The sum of the rows of each key."""
     width = rows.shape[-1]

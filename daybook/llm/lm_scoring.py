@@ -35,11 +35,13 @@ FREQUENT_SHARE = 1 / 500_000
 # Passages from which the kinds of text are first told apart, before all texts are counted by kind.
 FIRST_PASSAGES = 2_000
 PASSAGE_CHARACTERS = 5_000
-# How many windows one task trains attention on, and from how many, about, it starts.
+# How many windows attention is trained on before weights are averaged, and from how many, about, it starts.
 TASK_WINDOWS = 40_000
+# How many such trainings one task sums up, so that fewer weights are shuffled; up to so many get a task each.
+TASK_TRAININGS, SINGLE_TRAININGS = 4, 32
 COUNTED_AT_ONCE = 500_000
 # Distinct words whose ids a task remembers, fewer than usual as it holds the model as well.
-WORDS_HELD = 400_000
+WORDS_HELD = 200_000
 END_WORD = b""  # ends every text; no word is empty
 PART_SYMBOLS = 16_000
 _TEXTS_AT_ONCE = 200
@@ -242,9 +244,9 @@ def _parted(joined: bytes) -> list[np.ndarray]:
 
 
 def train_attention(attention: AttentionModel, gathered: DataFrame) -> None:
-    """Train on the first windows here, then go on with all windows in tasks of equal size.
+    """Train on the first windows here, then go on with all windows in parts of about equal size.
 
-    The tasks' weights are averaged by their numbers of windows.
+    The parts' weights are averaged by their numbers of windows.
     """
     first = gathered.where("part = 'first'").select("packed").orderBy(F.xxhash64("packed")).collect()
     if not first:
@@ -254,19 +256,32 @@ def train_attention(attention: AttentionModel, gathered: DataFrame) -> None:
     symbols = gathered.where("part = 'symbols'")
     count = symbols.agg(F.sum("n")).first()[0]
     shared = gathered.sparkSession.sparkContext.broadcast(attention)
+    sizes = [x.size for x in attention.weights.values()]
+
+    def learned(texts: list[np.ndarray]) -> np.ndarray:
+        seen, following = windows(texts)
+        own = AttentionModel()
+        own.weights = {name: x.copy() for name, x in shared.value.weights.items()}
+        own.fit(seen, following, steps=len(seen) // 128 + 1, rate=0.003)
+        return np.concatenate([x.ravel() for x in own.weights.values()]).astype(float) * (len(seen) / count)
 
     def go_on(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        texts = [text for batch in batches for joined in batch["packed"] for text in _parted(bytes(joined))]
+        flat, texts, size = np.zeros(sum(sizes)), [], 0
+        for batch in batches:
+            for joined in batch["packed"]:
+                own = _parted(bytes(joined))
+                texts += own
+                size += sum(len(text) // STRIDE + 1 for text in own)
+                if size >= TASK_WINDOWS:
+                    flat += learned(texts)
+                    texts, size = [], 0
         if texts:
-            seen, following = windows(texts)
-            own = AttentionModel()
-            own.weights = {name: x.copy() for name, x in shared.value.weights.items()}
-            own.fit(seen, following, steps=len(seen) // 128 + 1, rate=0.003)
-            flat = np.concatenate([x.ravel() for x in own.weights.values()]).astype(float)
-            yield pd.DataFrame({"number": np.arange(len(flat)), "n": flat * (len(seen) / count)})
-
-    tasks = symbols.select("packed").repartition(int(count // TASK_WINDOWS) + 1)
-    sizes = [x.size for x in attention.weights.values()]
+            flat += learned(texts)
+        if flat.any():
+            yield pd.DataFrame({"number": np.arange(len(flat)), "n": flat})
+
+    trainings = int(count // TASK_WINDOWS) + 1
+    tasks = symbols.select("packed").repartition(max(min(trainings, SINGLE_TRAININGS), trainings // TASK_TRAININGS))
     flat = _collected(tasks.mapInPandas(go_on, "number long, n double"), sum(sizes))
     for x, part in zip(attention.weights.values(), np.split(flat, np.cumsum(sizes)[:-1]), strict=True):
         x[:] = part.reshape(x.shape)
@@ -326,10 +341,10 @@ def score_documents(documents: DataFrame, tokenizer: str | None = None) -> DataF
                     "n_frequent": n_known,
                     "frequent_score": np.bincount(owner[known], base_logs[numbers[known]], len(texts)),
                     "frequent_log": np.bincount(owner[known], by_subwords[known], len(texts)),
-                    "gains": [x.tobytes() for x in np.split(gain.astype("<f4"), np.cumsum(n_known)[:-1])],
+                    "gains": [x.tobytes() for x in np.split(gain.astype("<f2"), np.cumsum(n_known)[:-1])],
                     "word": pa.ListArray.from_arrays(ends, pa.array([flat[i] for i in rare.tolist()], pa.binary())),
-                    "log": pa.ListArray.from_arrays(ends, by_subwords[rare]),
-                    "others": pa.ListArray.from_arrays(ends, by_frequency[rare]),
+                    "log": pa.ListArray.from_arrays(ends, by_subwords[rare].astype(np.float32)),
+                    "others": pa.ListArray.from_arrays(ends, by_frequency[rare].astype(np.float32)),
                     "fits": [by_gain @ gains, *[None] * (len(texts) - 1)],
                 }
                 yield pa.RecordBatch.from_pydict({name: part[name] for name in ("row", "doc_id", "held_out")} | facts)
@@ -337,19 +352,20 @@ def score_documents(documents: DataFrame, tokenizer: str | None = None) -> DataF
     kind = documents.schema["doc_id"].dataType.simpleString()
     schema = (
         f"row long, doc_id {kind}, held_out boolean, n_tokens long, n_frequent long, frequent_score double, frequent_log double, "
-        "gains binary, word array<binary>, log array<double>, others array<double>, fits array<double>"
+        "gains binary, word array<binary>, log array<float>, others array<float>, fits array<double>"
     )
     rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", held_out().alias("held_out"), whole_text().alias("text"))
-    # Stored as Parquet, as the rare words of all texts are bulky and compress well.
+    # Stored as Parquet, as the rare words of all texts are bulky and compress well. Gains need few digits:
+    # in half precision each is right to a two-thousandth.
     folder = run_dir(documents.sparkSession, "lm_scoring")
-    rows.mapInArrow(score, schema).write.parquet(folder)
+    rows.mapInArrow(score, schema).write.option("compression", "zstd").parquet(folder)
     scored = documents.sparkSession.read.parquet(folder)
     weight = best_weight(scored)
 
     @F.pandas_udf("double")
     def weighed(gains: pd.Series) -> pd.Series:
         """The sum over words of what their frequency adds to their log probability by subwords."""
-        return pd.Series([np.logaddexp(np.log(1 - weight), np.frombuffer(x, "<f4") + np.log(weight)).sum() for x in gains], dtype=float)
+        return pd.Series([np.logaddexp(np.log(1 - weight), np.frombuffer(x, "<f2").astype(float) + np.log(weight)).sum() for x in gains], dtype=float)
 
     # A rare word that training has seen has a frequency as well, known only after the join.
     # It is the word's part of what the kinds of text leave to all rare words.

@@ -29,8 +29,10 @@ class WordGroups:
 
     def learn(self, counts: np.ndarray, lengths: np.ndarray, texts: np.ndarray) -> None:
         """Take the distributions from each group's word ``counts``, all its words, and its texts."""
-        self.logs = np.log((counts + self.steady * self.shares[:, None]) / (lengths + self.steady))
-        self.others = np.log(np.maximum(1 - np.exp(self.logs).sum(axis=0), 1e-12))
+        chances = (counts + self.steady * self.shares[:, None]) / (lengths + self.steady)
+        # The last row, which the number -1 finds, is that of all other words.
+        self.chances = np.vstack([chances, np.maximum(1 - chances.sum(axis=0), 1e-12)])
+        self.logs = np.log(self.chances)
         self.prior = np.log((texts + 1) / (texts.sum() + len(texts)))
 
     def group_of(self, words: np.ndarray) -> int:
@@ -42,9 +44,8 @@ class WordGroups:
 
         For the number -1 it is that of all other words together, which tell nothing of the kind.
         """
-        known = (words >= 0)[:, None]
-        logs = np.where(known, self.logs[words] if len(self.logs) else 0.0, self.others)
-        seen = np.where(known, logs, 0.0)
-        so_far = self.prior + np.vstack([np.zeros(len(self.prior)), np.cumsum(seen, axis=0)[:-1]])
-        belongs = np.exp(so_far - so_far.max(axis=1, keepdims=True))
-        return np.log((belongs * np.exp(logs)).sum(axis=1) / belongs.sum(axis=1))
+        so_far = np.zeros((len(self.prior), len(words)))
+        np.cumsum(np.where(words >= 0, self.logs[words].T, 0.0)[:, :-1], axis=1, out=so_far[:, 1:])
+        so_far += self.prior[:, None]
+        belongs = np.exp(so_far - so_far.max(axis=0))
+        return np.log((belongs * self.chances[words].T).sum(axis=0) / belongs.sum(axis=0))

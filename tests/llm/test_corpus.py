@@ -356,3 +356,22 @@ def test_attention_learns_from_every_place_whatever_the_size(spark, monkeypatch)
         frequent = {bytes(r.word): r.n for r in counts.collect()}
         lm_scoring.train(documents, path, counts, frequent, sum(frequent.values()))
         assert learned.pop() == lm_scoring.count_subwords(counts, path).sum() + size
+
+
+def test_tasks_sum_up_the_weights_of_their_trainings(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "TASK_WINDOWS", 20)
+    shuffled, collected = [], lm_scoring._collected
+
+    def watched(parts, size):
+        shuffled.append(parts.count() / size)
+        return collected(parts, size)
+
+    symbols = bytes([*range(1, 100)] * 4 + [0])
+    rows = [("symbols", 0, len(symbols) // 16 + 1.0, symbols)] * 200
+    gathered = spark.createDataFrame([("first", 0, 1.0, bytes([1] * 48)), *rows], "part string, number long, n double, packed binary")
+    attention = AttentionModel()
+    monkeypatch.setattr(lm_scoring, "_collected", watched)
+    lm_scoring.train_attention(attention, gathered)
+    # 200 texts of 25 windows are 200 trainings or more, whose weights are near each other.
+    assert shuffled[0] <= 70 and all(np.isfinite(x).all() for x in attention.weights.values())
+    assert np.abs(attention.weights["query"]).max() < 5
